@@ -38,18 +38,19 @@ def running_total(df: DataFrame, order: Sequence[Column], value: str, out: str,
             .drop("_bucket", "_local", "_offset"))
 
 
-def count_strictly_better(df: DataFrame, value: str, out: str, larger_is_better: bool = True,
-                          buckets: int | None = None) -> DataFrame:
-    """Add ``out`` = number of rows whose ``value`` is strictly better than this row's.
+def count_ranked_ahead(df: DataFrame, value: str, out: str, descending: bool = True,
+                       buckets: int | None = None) -> DataFrame:
+    """Add ``out`` = number of rows whose ``value`` comes strictly before this row's.
 
-    Rows are first collapsed to a histogram of distinct values, which the
-    running total walks; the histogram joins back on the value.
+    With ``descending`` the rows with larger values come first.  Rows are first
+    collapsed to a histogram of distinct values, which the running total walks;
+    the histogram joins back on the value.  NULL values get NULL.
     """
-    hist = df.groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
-    order = [F.col(value).desc()] if larger_is_better else [F.col(value).asc()]
+    hist = df.where(F.col(value).isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
+    order = [F.col(value).desc()] if descending else [F.col(value).asc()]
     walked = running_total(hist, order, "_n", "_upto", buckets)
-    better = walked.select(value, (F.col("_upto") - F.col("_n")).alias(out))
-    return df.join(better, value)
+    ahead = walked.select(value, (F.col("_upto") - F.col("_n")).alias(out))
+    return df.join(ahead, value, "left")
 
 
 def top_with_ties(df: DataFrame, value: str, k: int, rank_col: str = "rank") -> DataFrame:

@@ -96,3 +96,15 @@ def lake_for(spark: SparkSession, data_dir: str) -> str:
 def scratch_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder under the checkpoint root for one run of one job."""
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:10]}"
+
+
+def spark_job(fn):
+    """Mark a function of (spark, data_dir, ...) as a job: apply the job settings first."""
+    import functools
+
+    @functools.wraps(fn)
+    def run(spark: SparkSession, *args, **kwargs):
+        apply_job_conf(spark)
+        return fn(spark, *args, **kwargs)
+
+    return run
