@@ -12,21 +12,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.functions.dates import audit_time, month_year_label
+from salesmart.functions.dates import month_year_label
 from salesmart.operators.topk import top_per_group
 from salesmart.plans.inputs import LatestCopy, known_customer_orders, latest_copy
-from salesmart.sources.landed import read_load_runs
+from salesmart.sources.landed import run_log
 from salesmart.sources.tables import replace_table
 from salesmart.session import lake_for, spark_job
 
 
 def run_audit_time(spark: SparkSession, data_dir: str, run_id: int):
-    """The audit instant of one run, as a Python value (one row of the run log)."""
-    row = (read_load_runs(spark, data_dir).where(F.col("run_id") == run_id)
-           .select(audit_time("started_at").alias("t")).first())
-    if row is None:
-        raise ValueError(f"run {run_id} is not in the load-run log")
-    return row["t"]
+    """The audit instant of one run as a TIMESTAMP column (run start + 05:30)."""
+    for r in run_log(spark, data_dir):
+        if r["run_id"] == run_id:
+            return F.to_timestamp(F.lit(r["stamp_text"]))
+    raise ValueError(f"run {run_id} is not in the load-run log")
 
 
 # ---------------------------------------------------------------- composable cores
@@ -41,7 +40,7 @@ def top_sold_products_report(lines: DataFrame, orders: DataFrame, products: Data
                 .groupBy("Order_MonthYear", "Name").agg(F.sum("n").alias("total_sales")))
     top = top_per_group(per_name, ["Order_MonthYear"], [F.col("total_sales").desc()])
     return top.select("Order_MonthYear", "Name", "total_sales",
-                      F.lit(stamp).cast("timestamp").alias("InsertedDatetime"))
+                      stamp.alias("InsertedDatetime"))
 
 
 def top_products_by_quantity_report(lines: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
