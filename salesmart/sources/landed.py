@@ -51,6 +51,7 @@ def run_log(spark: SparkSession, data_dir: str) -> list[dict]:
             .select("run_id", "status", "started_at",
                     F.date_format(F.col("started_at") + F.expr("INTERVAL 5 HOURS 30 MINUTES"),
                                   "yyyy-MM-dd HH:mm:ss").alias("stamp_text"),
+                    F.date_format("started_at", "yyyy-MM-dd").alias("start_day"),
                     "tables_landed")
             .orderBy("run_id")
             .collect())
