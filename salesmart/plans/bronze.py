@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.schemas import ALL_TABLES, CUSTOMERS, ORDERS, PRODUCTS, SALES, TableSpec
-from salesmart.session import lake_for, spark_job
+from salesmart.plans.reports import publish_layer
+from salesmart.session import spark_job
 from salesmart.sources.landed import LANDING_LINES, table_path
 from salesmart.sources.landing_csv import bronze_scan, declare_bronze, declare_landing, malformed_records
 
@@ -47,11 +48,8 @@ def landing_malformed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     records of each folder go to a bronze folder of their own.
     """
     landing = spark.table(declare_landing(spark, table_path(data_dir, LANDING_LINES)))
-    base = f"{lake_for(spark, data_dir)}/bronze"
-    faults = malformed_records(landing)
-    faults.write.mode("overwrite").parquet(f"{base}/_quarantine/landing")
-    stored = spark.read.parquet(f"{base}/_quarantine/landing")
+    stored = publish_layer(spark, data_dir, "quarantine", "landing_records", malformed_records(landing))
     for spec in ALL_TABLES:
-        (bronze_scan(landing, spec).join(stored, ["file", "line_no"], "left_anti")
-         .write.mode("overwrite").parquet(f"{base}/{spec.name}_valid"))
+        publish_layer(spark, data_dir, "bronze", f"{spec.name}_valid",
+                      bronze_scan(landing, spec).join(stored, ["file", "line_no"], "left_anti"))
     return stored

@@ -16,7 +16,8 @@ from salesmart.functions.text import digit_shape, strip_lower
 from salesmart.operators.ordered import top_with_ties
 from salesmart.operators.snapshot import clean_copy
 from salesmart.schemas import ALL_TABLES, CUSTOMERS, ORDERS, PRODUCTS, SALES
-from salesmart.session import lake_for, spark_job
+from salesmart.plans.reports import publish_layer
+from salesmart.session import spark_job
 from salesmart.sources.landed import (landed_run, latest_succeeded_run, read_landed, read_load_runs, run_log,
                                       succeeded_runs)
 
@@ -70,13 +71,11 @@ def clean_orders(spark: SparkSession, data_dir: str, run_id: int | None = None)
               .when(parse_order_date("OrderDate").isNull(), "bad_date")
               .when(F.col("_known").isNull(), "unknown_customer"))
     out = flagged.select(*ORDERS.columns, "copies", reason.alias("reason"))
-    base = f"{lake_for(spark, data_dir)}/silver/clean_orders"
-    out.write.mode("overwrite").partitionBy("reason").parquet(f"{base}/all")
-    stored = spark.read.parquet(f"{base}/all")
-    (stored.where(F.col("reason").isNull())
-     .select("OrderId", "CustomerId", parse_order_date("OrderDate").alias("OrderDate"))
-     .write.mode("overwrite").parquet(f"{base}/valid"))
-    stored.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{base}/quarantine")
+    stored = publish_layer(spark, data_dir, "checks", "order_review", out)
+    publish_layer(spark, data_dir, "silver", "clean_orders",
+                  stored.where(F.col("reason").isNull())
+                  .select("OrderId", "CustomerId", parse_order_date("OrderDate").alias("OrderDate")))
+    publish_layer(spark, data_dir, "quarantine", "orders", stored.where(F.col("reason").isNotNull()))
     return stored.select(*ORDERS.columns, "copies", "reason")
 
 

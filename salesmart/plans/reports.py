@@ -16,8 +16,8 @@ from salesmart.functions.dates import month_year_label
 from salesmart.operators.topk import top_per_group
 from salesmart.plans.inputs import LatestCopy, known_customer_orders, latest_copy
 from salesmart.sources.landed import run_log
-from salesmart.sources.tables import replace_table
-from salesmart.session import lake_for, spark_job
+from salesmart.sources.tables import publish
+from salesmart.session import catalog_db, lake_for, spark_job
 
 
 def run_audit_time(spark: SparkSession, data_dir: str, run_id: int):
@@ -107,15 +107,13 @@ def enriched_sales_report(lines: DataFrame, orders: DataFrame, customers: DataFr
 
 # ---------------------------------------------------------------- jobs over a source folder
 
-def _gold_path(spark: SparkSession, data_dir: str, name: str) -> str:
-    return f"{lake_for(spark, data_dir)}/gold/{name}"
+def publish_layer(spark: SparkSession, data_dir: str, layer: str, name: str, df: DataFrame) -> DataFrame:
+    """Replace table ``name`` of a layer (a new version under the lake) and return its rows."""
+    return publish(spark, df, f"{catalog_db(layer, data_dir)}.{name}", f"{lake_for(spark, data_dir)}/{layer}/{name}")
 
 
 def _publish(spark: SparkSession, data_dir: str, name: str, df: DataFrame) -> DataFrame:
-    """Replace the gold table ``name`` with ``df`` and return the stored rows."""
-    path = _gold_path(spark, data_dir, name)
-    replace_table(df, path)
-    return spark.read.parquet(path)
+    return publish_layer(spark, data_dir, "gold", name, df)
 
 
 @spark_job
@@ -172,6 +170,4 @@ def enriched_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Curated sale lines, written to the silver area as ``enriched_sales``."""
     c = latest_copy(spark, data_dir)
     df = enriched_sales_report(c.lines, c.orders, c.customers, c.products)
-    path = f"{lake_for(spark, data_dir)}/silver/enriched_sales"
-    replace_table(df, path)
-    return spark.read.parquet(path)
+    return publish_layer(spark, data_dir, "silver", "enriched_sales", df)

@@ -35,7 +35,7 @@ LOG_SCHEMA = T.StructType([
     T.StructField("version", T.StringType()), T.StructField("rows", T.LongType()),
     T.StructField("inserted", T.LongType()), T.StructField("updated", T.LongType()),
     T.StructField("unchanged", T.LongType()), T.StructField("untouched", T.LongType()),
-    T.StructField("set_aside", T.LongType()),
+    T.StructField("set_aside", T.LongType()), T.StructField("quarantine", T.StringType()),
 ])
 
 ACTIONS = ("inserted", "updated", "unchanged", "untouched")
@@ -94,8 +94,8 @@ class SilverStore:
         self.spark.createDataFrame([row], LOG_SCHEMA).write.mode("append").parquet(self.log_path)
         self._log_cache = None
 
-    def quarantine_path(self, spec: TableSpec, run_id: int) -> str:
-        return f"{self.root}/_quarantine/{spec.landed}/run_id={run_id}"
+    def quarantine_path(self, spec: TableSpec, run_id: int, attempt: str) -> str:
+        return f"{self.root}/_quarantine/{spec.landed}/run={run_id}-{attempt}"
 
 
 def default_store(spark: SparkSession, data_dir: str, null_safe: bool = False) -> SilverStore:
@@ -121,13 +121,15 @@ def apply_run(store: SilverStore, data_dir: str, spec: TableSpec, run: dict) ->
     source, snap = run_source(spark, data_dir, spec, run_id)
     target = store.read_version(spec)
     merged = scd1_merge(target, source, spec.key, spec.compare, run["stamp_text"], store.null_safe)
-    version = f"{store.root}/{spec.landed}/run={run_id}-{uuid.uuid4().hex[:8]}"
+    attempt = uuid.uuid4().hex[:8]
+    version = f"{store.root}/{spec.landed}/run={run_id}-{attempt}"
     merged.write.parquet(version)
-    quarantine = store.quarantine_path(spec, run_id)
-    snap.set_aside().write.mode("overwrite").parquet(quarantine)
+    quarantine = store.quarantine_path(spec, run_id, attempt)
+    snap.set_aside().write.parquet(quarantine)
     counts = {r[CHANGE]: r["count"] for r in spark.read.parquet(version).groupBy(CHANGE).count().collect()}
     entry = {"table_name": spec.landed, "run_id": int(run_id), "version": version,
              "rows": int(sum(counts.values())), "set_aside": int(spark.read.parquet(quarantine).count()),
+             "quarantine": quarantine,
              **{a: int(counts.get(a, 0)) for a in ACTIONS}}
     store.record(entry)
     return entry
@@ -257,9 +259,8 @@ def merge_conflict_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- reports from silver
 
 def _publish_gold(spark: SparkSession, data_dir: str, name: str, df: DataFrame) -> DataFrame:
-    path = f"{lake_for(spark, data_dir)}/gold/{name}"
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    from salesmart.plans.reports import publish_layer
+    return publish_layer(spark, data_dir, "gold", name, df)
 
 
 @spark_job
@@ -302,11 +303,11 @@ def incremental_apply(spark: SparkSession, target: DataFrame, landed: DataFrame,
     fresh = landed.where(parsed >= F.lit(mark)) if mark is not None else landed.where(parsed.isNotNull())
     source, snap = run_source(spark, "", spec, 0, rows=fresh)
     merged = scd1_merge(target, source, spec.key, spec.compare, stamp_text).drop(CHANGE)
-    merged.write.mode("overwrite").parquet(f"{out_path}/table")
-    snap.set_aside().write.mode("overwrite").parquet(f"{out_path}/_quarantine")
+    merged.write.parquet(f"{out_path}/table")
+    snap.set_aside().write.parquet(f"{out_path}/_quarantine")
     stored = spark.read.parquet(f"{out_path}/table")
     (stored.agg(F.max(date_col).alias("watermark")).select(F.lit(spec.landed).alias("table_name"), "watermark")
-     .write.mode("overwrite").parquet(f"{out_path}/_watermark"))
+     .write.parquet(f"{out_path}/_watermark"))
     return stored
 
 

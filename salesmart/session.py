@@ -108,3 +108,8 @@ def spark_job(fn):
         return fn(spark, *args, **kwargs)
 
     return run
+
+
+def catalog_db(layer: str, data_dir: str) -> str:
+    """Catalog database holding one layer's tables derived from one source folder."""
+    return f"{layer}_{source_tag(data_dir)}"

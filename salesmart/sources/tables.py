@@ -1,50 +1,63 @@
-"""Stored tables: create, replace, append and schema-widening writes.
-
-Tables are Parquet folders on shared storage, optionally declared in the session
-catalog as external tables.  A write never targets the folder it reads from:
-Parquet offers no atomic in-place rewrite, so a job writes a new folder and
-readers switch to it.
+"""Stored tables: versioned Parquet folders published under catalog names.
+
+Parquet has no atomic in-place rewrite, so a job never overwrites or deletes a
+folder.  Each write of a table goes to a fresh folder under the table's root,
+and the table's catalog name is then re-declared (as an external table) over
+that folder.  Readers of the name see the new rows; the previous folders stay
+as they were, for audits and for readers that were already running.  A job
+can therefore read a table and replace it in the same run.
 """
 
 from __future__ import annotations
 
+import re
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def create_table(df: DataFrame, path: str) -> None:
-    """First load: write a new table, failing if one already exists there."""
-    df.write.mode("errorifexists").parquet(path)
+def new_version_path(root: str) -> str:
+    """A fresh folder name under ``root`` (time-ordered, unique)."""
+    return f"{root.rstrip('/')}/v={int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
 
 
-def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Replace all rows of the table at ``path``."""
-    w = df.write.mode("overwrite")
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(path)
+def catalog_name(name: str) -> str:
+    """Turn a table name into a safe ``database.table`` identifier."""
+    db, _, table = name.rpartition(".")
+    clean = [re.sub(r"[^A-Za-z0-9_]", "_", p) for p in ((db or "default"), table)]
+    return ".".join(clean)
 
 
-def append_rows(df: DataFrame, path: str) -> None:
-    df.write.mode("append").parquet(path)
+def declare_external(spark: SparkSession, name: str, path: str, fmt: str = "parquet") -> str:
+    """(Re)declare ``name`` over the files at ``path``; dropping an external table keeps its files."""
+    ident = catalog_name(name)
+    db = ident.split(".")[0]
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
+    spark.sql(f"DROP TABLE IF EXISTS {ident}")
+    spark.catalog.createTable(ident, path=path, source=fmt)
+    return ident
 
 
-def read_stored(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    r = spark.read
-    if schema is not None:
-        r = r.schema(schema)
-    return r.parquet(path)
+def publish(spark: SparkSession, df: DataFrame, name: str, root: str,
+            partition_by: list[str] | None = None) -> DataFrame:
+    """Write ``df`` as a new version under ``root`` and point catalog table ``name`` at it."""
+    path = new_version_path(root)
+    w = df.write.mode("errorifexists")
+    if partition_by:
+        w = w.partitionBy(*partition_by)
+    w.parquet(path)
+    ident = declare_external(spark, name, path)
+    if partition_by:
+        spark.sql(f"MSCK REPAIR TABLE {ident}")
+    return spark.table(ident)
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds at least one readable file (checked by a scan plan)."""
-    try:
-        spark.read.format("binaryFile").load(path).select("path").limit(1).collect()
-        return True
-    except Exception as e:  # the reader raises AnalysisException when the path is absent
-        if "PATH_NOT_FOUND" in str(e) or "does not exist" in str(e):
-            return False
-        raise
+def create_table(df: DataFrame, path: str) -> None:
+    """First load: write a new table, failing if one already exists there."""
+    df.write.mode("errorifexists").parquet(path)
 
 
 def widened_schema(old: T.StructType, new: T.StructType) -> T.StructType:
@@ -55,22 +68,16 @@ def widened_schema(old: T.StructType, new: T.StructType) -> T.StructType:
 
 def align_to(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Project ``df`` onto ``schema``: missing columns become typed NULLs."""
-    from pyspark.sql import functions as F
     have = set(df.columns)
     return df.select(*[(F.col(f.name).cast(f.dataType) if f.name in have
                         else F.lit(None).cast(f.dataType)).alias(f.name) for f in schema.fields])
 
 
-def overwrite_widening(spark: SparkSession, df: DataFrame, path: str, stage_path: str) -> DataFrame:
-    """Replace the rows of the table at ``path`` with ``df``, widening its schema.
+def overwrite_widening(spark: SparkSession, df: DataFrame, name: str, root: str) -> DataFrame:
+    """Replace the rows of table ``name`` with ``df``, widening the table's schema.
 
-    The stored schema (read from the table's metadata, not its rows) keeps its
-    columns in order; columns ``df`` lacks become NULL, columns only ``df`` has
-    are appended.  The rows go to ``stage_path`` first and are then copied over
-    the old folder, because a job must not overwrite the folder it reads.
+    The stored schema (catalog metadata, not rows) keeps its columns in order;
+    columns ``df`` lacks become NULL and columns only ``df`` has are appended.
     """
-    old = spark.read.parquet(path).schema
-    target = widened_schema(old, df.schema)
-    align_to(df, target).write.mode("overwrite").parquet(stage_path)
-    spark.read.parquet(stage_path).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    old = spark.table(catalog_name(name)).schema
+    return publish(spark, align_to(df, widened_schema(old, df.schema)), name, root)
