@@ -114,11 +114,16 @@ def run_source(spark: SparkSession, data_dir: str, spec: TableSpec, run_id: int,
     return source, snap
 
 
-def apply_run(store: SilverStore, data_dir: str, spec: TableSpec, run: dict) -> dict:
-    """Merge one landed run into the table, write the new version and log it."""
+def apply_run(store: SilverStore, data_dir: str, spec: TableSpec, run: dict,
+              rows: DataFrame | None = None) -> dict:
+    """Merge one landed run into the table, write the new version and log it.
+
+    ``rows`` are the run's landed rows (without ``run_id``); by default they are
+    read from the landed table.
+    """
     spark = store.spark
     run_id = run["run_id"]
-    source, snap = run_source(spark, data_dir, spec, run_id)
+    source, snap = run_source(spark, data_dir, spec, run_id, rows=rows)
     target = store.read_version(spec)
     merged = scd1_merge(target, source, spec.key, spec.compare, run["stamp_text"], store.null_safe)
     attempt = uuid.uuid4().hex[:8]

@@ -15,13 +15,16 @@ from pathlib import Path
 HERE = Path(__file__).parent
 PREFIX_MARK = "-- needs: latest_copy"
 
+# Jobs whose result is, by design, the same table another statement describes.
+SAME_AS = {"streaming_sales_upsert": "silver_sales"}
+
 
 def names() -> list[str]:
-    return sorted(p.stem for p in HERE.glob("*.sql") if p.stem != "latest_copy")
+    return sorted([p.stem for p in HERE.glob("*.sql") if p.stem != "latest_copy"] + list(SAME_AS))
 
 
 def load(name: str) -> str:
-    body = (HERE / f"{name}.sql").read_text()
+    body = (HERE / f"{SAME_AS.get(name, name)}.sql").read_text()
     if body.lstrip().startswith(PREFIX_MARK):
         prefix = (HERE / "latest_copy.sql").read_text().strip()
         return f"WITH {prefix}\nSELECT * FROM (\n{body}\n) AS q"

@@ -41,17 +41,40 @@ def declare_external(spark: SparkSession, name: str, path: str, fmt: str = "parq
     return ident
 
 
-def publish(spark: SparkSession, df: DataFrame, name: str, root: str,
-            partition_by: list[str] | None = None) -> DataFrame:
+VERSIONS_SCHEMA = T.StructType([T.StructField("version", T.StringType()),
+                                 T.StructField("written_ms", T.LongType())])
+
+
+def record_version(spark: SparkSession, root: str, path: str) -> None:
+    """Append ``path`` to the table's version list (one small row per write)."""
+    row = (path, int(time.time() * 1000))
+    spark.createDataFrame([row], VERSIONS_SCHEMA).write.mode("append").parquet(f"{root.rstrip('/')}/_versions")
+
+
+def current_version(spark: SparkSession, root: str) -> str | None:
+    """The latest version folder of the table at ``root``, or None if it was never written."""
+    from pyspark.errors import AnalysisException
+    try:
+        row = (spark.read.schema(VERSIONS_SCHEMA).parquet(f"{root.rstrip('/')}/_versions")
+               .orderBy(F.col("written_ms").desc(), F.col("version").desc()).first())
+    except AnalysisException as e:
+        if "PATH_NOT_FOUND" in str(e) or "does not exist" in str(e):
+            return None
+        raise
+    return None if row is None else row["version"]
+
+
+def read_current(spark: SparkSession, root: str) -> DataFrame | None:
+    path = current_version(spark, root)
+    return None if path is None else spark.read.parquet(path)
+
+
+def publish(spark: SparkSession, df: DataFrame, name: str, root: str) -> DataFrame:
     """Write ``df`` as a new version under ``root`` and point catalog table ``name`` at it."""
     path = new_version_path(root)
-    w = df.write.mode("errorifexists")
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(path)
+    df.write.mode("errorifexists").parquet(path)
+    record_version(spark, root, path)
     ident = declare_external(spark, name, path)
-    if partition_by:
-        spark.sql(f"MSCK REPAIR TABLE {ident}")
     return spark.table(ident)
 
 
