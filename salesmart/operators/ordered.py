@@ -29,7 +29,7 @@ def running_total(df: DataFrame, order: Sequence[Column], value: str, out: str,
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     local = ranged.withColumn("_local", F.sum(F.coalesce(F.col(value), F.lit(0))).over(local_w))
     # One row per bucket: at most ``n`` rows, so broadcasting it is bounded.
-    totals = local.groupBy("_bucket").agg(F.max("_local").alias("_bucket_total"))
+    totals = ranged.groupBy("_bucket").agg(F.sum(F.coalesce(F.col(value), F.lit(0))).alias("_bucket_total"))
     offsets = totals.select(
         "_bucket",
         (F.sum("_bucket_total").over(Window.orderBy("_bucket")) - F.col("_bucket_total")).alias("_offset"))
