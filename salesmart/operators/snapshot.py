@@ -5,10 +5,12 @@ A snapshot keeps identical rows once and splits off every non-NULL key that has
 more than one distinct row (a conflict no keyed upsert can apply).  NULL-key rows
 are kept, deduplicated, since they never match anything.
 
-Conflicts are found in one aggregation per key: the smallest and largest row
-(as structs) of a key are equal exactly when the key has one distinct row.  The
-aggregation combines map-side, so a copy with many repeats shuffles little, and
-NULL keys never enter it, so a mass of NULL keys cannot pile onto one task.
+Plan: one hash aggregation makes the rows distinct (it combines map-side, so
+repeated copies of a row shrink before the shuffle), a second counts distinct
+rows per key (also combined map-side, so a hot key costs one row per task), and
+the conflicting keys, normally a handful, are removed with an anti join that
+adaptive execution broadcasts once it has measured them.  No step gathers all
+rows of one key into one task.
 """
 
 from __future__ import annotations
@@ -26,29 +28,22 @@ class Snapshot:
     rows: DataFrame
     conflict_keys: DataFrame
     key: str
-    source: DataFrame
+    distinct_keyed: DataFrame
 
     def set_aside(self) -> DataFrame:
         """The distinct rows of conflicting keys, kept for a quarantine table."""
-        return self.source.join(self.conflict_keys, self.key, "left_semi").distinct()
+        return self.distinct_keyed.join(self.conflict_keys, self.key, "left_semi")
 
 
 def keyed_snapshot(rows: DataFrame, key: str) -> Snapshot:
     """Deduplicate ``rows`` and separate keys that carry several distinct rows."""
-    others = [c for c in rows.columns if c != key]
-    keyed = rows.where(F.col(key).isNotNull())
-    if others:
-        row = F.struct(*[F.col(c) for c in others])
-        per_key = keyed.groupBy(key).agg(F.min(row).alias("_lo"), F.max(row).alias("_hi"))
-        single = F.col("_lo").eqNullSafe(F.col("_hi"))
-        clean = per_key.where(single).select(key, *[F.col(f"_lo.{c}").alias(c) for c in others])
-        conflicts = per_key.where(~single).select(key)
-    else:
-        clean = keyed.select(key).distinct()
-        conflicts = clean.limit(0)
+    keyed = rows.where(F.col(key).isNotNull()).distinct()
+    conflicts = (keyed.groupBy(key).agg(F.count(F.lit(1)).alias("_versions"))
+                 .where(F.col("_versions") > 1).select(key))
+    clean = keyed.join(conflicts, key, "left_anti")
     nulls = rows.where(F.col(key).isNull()).distinct()
-    return Snapshot(rows=clean.unionByName(nulls).select(*rows.columns),
-                    conflict_keys=conflicts, key=key, source=rows)
+    return Snapshot(rows=clean.unionByName(nulls).select(*rows.columns), conflict_keys=conflicts, key=key,
+                    distinct_keyed=keyed)
 
 
 def clean_copy(rows: DataFrame, key: str) -> DataFrame:
