@@ -18,6 +18,7 @@ import uuid
 from dataclasses import dataclass, field
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -124,13 +125,18 @@ def apply_run(store: SilverStore, data_dir: str, spec: TableSpec, run: dict,
     spark = store.spark
     run_id = run["run_id"]
     source, snap = run_source(spark, data_dir, spec, run_id, rows=rows)
-    target = store.read_version(spec)
-    merged = scd1_merge(target, source, spec.key, spec.compare, run["stamp_text"], store.null_safe)
-    attempt = uuid.uuid4().hex[:8]
-    version = f"{store.root}/{spec.landed}/run={run_id}-{attempt}"
-    merged.write.parquet(version)
-    quarantine = store.quarantine_path(spec, run_id, attempt)
-    snap.set_aside().write.parquet(quarantine)
+    # The run's distinct rows feed both the merge and the quarantine: compute them once.
+    snap.distinct_keyed.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        target = store.read_version(spec)
+        merged = scd1_merge(target, source, spec.key, spec.compare, run["stamp_text"], store.null_safe)
+        attempt = uuid.uuid4().hex[:8]
+        version = f"{store.root}/{spec.landed}/run={run_id}-{attempt}"
+        merged.write.parquet(version)
+        quarantine = store.quarantine_path(spec, run_id, attempt)
+        snap.set_aside().write.parquet(quarantine)
+    finally:
+        snap.distinct_keyed.unpersist()
     counts = {r[CHANGE]: r["count"] for r in spark.read.parquet(version).groupBy(CHANGE).count().collect()}
     entry = {"table_name": spec.landed, "run_id": int(run_id), "version": version,
              "rows": int(sum(counts.values())), "set_aside": int(spark.read.parquet(quarantine).count()),
