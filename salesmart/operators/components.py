@@ -21,7 +21,6 @@ def connected_components(edges: DataFrame, node: str = "node", key: str = "key",
 
     ``edges`` holds (node, key) links; nodes without keys are absent.
     """
-    spark = edges.sparkSession
     links = edges.select(F.col(node).alias("node"), F.col(key).alias("key")).distinct().checkpoint()
     labels = links.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
     for _ in range(max_rounds):
@@ -40,5 +39,4 @@ def connected_components(edges: DataFrame, node: str = "node", key: str = "key",
             break
     else:
         raise RuntimeError(f"components did not settle in {max_rounds} rounds")
-    del spark
     return labels.select(F.col("node").alias(node), F.col("label").alias("component"))

@@ -18,7 +18,7 @@ from salesmart.functions.dates import month_start
 from salesmart.functions.text import strip_lower
 from salesmart.operators.ordered import count_ranked_ahead, running_total, top_with_ties
 from salesmart.operators.topk import top_per_group
-from salesmart.plans.inputs import LatestCopy, known_customer_orders, latest_copy
+from salesmart.plans.inputs import LatestCopy, known_customer_orders, latest_copy, left_join_on_key
 from salesmart.plans.reports import customer_lifetime_value_report
 from salesmart.session import spark_job
 
@@ -207,7 +207,7 @@ def top_customers_by_revenue(spark: SparkSession, data_dir: str, k: int = 10) ->
 def order_totals(spark: SparkSession, data_dir: str, copy: LatestCopy | None = None) -> DataFrame:
     """One row per order with joined lines: line count, units and order value."""
     c = copy or latest_copy(spark, data_dir)
-    priced = c.lines.join(c.products.select("ProductId", "UnitPrice"), "ProductId", "left")
+    priced = left_join_on_key(c.lines, c.products.select("ProductId", "UnitPrice"), "ProductId")
     per_order = (priced.groupBy("OrderId")
                  .agg(F.count(F.lit(1)).alias("lines"), F.sum("Quantity").alias("units"),
                       F.sum(F.col("UnitPrice") * F.col("Quantity")).alias("order_value")))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.schemas import ALL_TABLES, CUSTOMERS, ORDERS, PRODUCTS, SALES, TableSpec
+from salesmart.operators.concurrent import run_concurrently
 from salesmart.plans.reports import publish_layer
 from salesmart.session import spark_job
 from salesmart.sources.landed import LANDING_LINES, table_path
@@ -49,7 +50,7 @@ def landing_malformed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     landing = spark.table(declare_landing(spark, table_path(data_dir, LANDING_LINES)))
     stored = publish_layer(spark, data_dir, "quarantine", "landing_records", malformed_records(landing))
-    for spec in ALL_TABLES:
-        publish_layer(spark, data_dir, "bronze", f"{spec.name}_valid",
-                      bronze_scan(landing, spec).join(stored, ["file", "line_no"], "left_anti"))
+    run_concurrently([lambda spec=spec: publish_layer(
+        spark, data_dir, "bronze", f"{spec.name}_valid",
+        bronze_scan(landing, spec).join(stored, ["file", "line_no"], "left_anti")) for spec in ALL_TABLES])
     return stored

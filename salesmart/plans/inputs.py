@@ -68,5 +68,14 @@ def known_customer_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
     return orders.join(customers.select("CustomerId"), "CustomerId", "left_semi")
 
 
-def amount(price: str = "UnitPrice", qty: str = "Quantity"):
-    return F.col(price) * F.col(qty)
+def left_join_on_key(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """Left join on ``key`` where left rows with a NULL key bypass the join.
+
+    A NULL key matches nothing, so those rows only need NULL right-hand columns;
+    keeping them out of the shuffle stops a mass of NULL keys from landing on
+    one task.
+    """
+    extra = [F.lit(None).cast(f.dataType).alias(f.name) for f in right.schema.fields if f.name != key]
+    matched = left.where(F.col(key).isNotNull()).join(right, key, "left")
+    unmatched = left.where(F.col(key).isNull()).select(*left.columns, *extra)
+    return matched.unionByName(unmatched)

@@ -152,8 +152,8 @@ def late_arriving_orders(spark: SparkSession, data_dir: str) -> DataFrame:
               .where(F.col("run_id").isin(runs) & F.col("OrderId").isNotNull())
               .select("OrderId", "run_id", parse_order_date("OrderDate").alias("d")))
     per_run = landed.groupBy("OrderId", "run_id").agg(F.min("d").alias("d"))
-    first = (per_run.groupBy("OrderId").agg(F.min(F.struct("run_id", "d")).alias("f"))
-             .select("OrderId", F.col("f.run_id").alias("first_run_id"), F.col("f.d").alias("OrderDate")))
+    first = per_run.groupBy("OrderId").agg(F.min("run_id").alias("first_run_id"),
+                                           F.min_by("d", "run_id").alias("OrderDate"))
     # Earliest earlier run that started (UTC day) after the order date; the run log is small.
     starts = sorted(((r["started_at"], r["run_id"], r["start_day"]) for r in log))
     start_day = None
@@ -263,3 +263,23 @@ def reference_skew_profile(spark: SparkSession, data_dir: str, k: int = 10) -> D
         out.append(top.select(F.lit(name).alias("column_name"), F.col(col).alias("value"), "rows",
                               (F.col("rows") / F.lit(total)).alias("share"), "rank"))
     return _union_all(out)
+
+
+@spark_job
+def late_line_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per succeeded run, sale lines first landed after their order had already landed.
+
+    A line is late when the first succeeded run holding its SaleId comes after
+    the first succeeded run holding its OrderId in the order copies.  Reports
+    built before the line arrived under-counted its order.
+    """
+    runs = succeeded_runs(spark, data_dir)
+    # A line's order is the smallest OrderId its first run gives it (a run may carry several).
+    lines = (read_landed(spark, data_dir, SALES).where(F.col("run_id").isin(runs) & F.col("SaleId").isNotNull())
+             .groupBy("SaleId", "run_id").agg(F.min("OrderId").alias("OrderId"))
+             .groupBy("SaleId").agg(F.min("run_id").alias("run_id"), F.min_by("OrderId", "run_id").alias("OrderId")))
+    orders = (read_landed(spark, data_dir, ORDERS).where(F.col("run_id").isin(runs) & F.col("OrderId").isNotNull())
+              .groupBy("OrderId").agg(F.min("run_id").alias("order_run")))
+    late = lines.join(orders, "OrderId").where(F.col("order_run") < F.col("run_id"))
+    return late.groupBy("run_id").agg(F.count(F.lit(1)).alias("late_lines"),
+                                      F.countDistinct("OrderId").alias("orders_affected"))

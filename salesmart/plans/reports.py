@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.dates import month_year_label
 from salesmart.operators.topk import top_per_group
-from salesmart.plans.inputs import LatestCopy, known_customer_orders, latest_copy
+from salesmart.plans.inputs import LatestCopy, known_customer_orders, latest_copy, left_join_on_key
 from salesmart.sources.landed import run_log
 from salesmart.sources.tables import publish
 from salesmart.session import catalog_db, lake_for, spark_job
@@ -99,7 +99,7 @@ def enriched_sales_report(lines: DataFrame, orders: DataFrame, customers: DataFr
     prod = products.select("ProductId", F.col("Name").alias("ProductName"), "UnitPrice")
     joined = (lines.join(orders.select("OrderId", "OrderDate", "CustomerId"), "OrderId")
               .join(prod, "ProductId")
-              .join(cust, "CustomerId", "left"))
+              .transform(lambda df: left_join_on_key(df, cust, "CustomerId")))
     return joined.select("SaleId", "OrderId", "OrderDate", "CustomerId", "CustomerName", "Country",
                          "ProductId", "ProductName", "UnitPrice", "Quantity",
                          (F.col("UnitPrice") * F.col("Quantity")).alias("Amount"))

@@ -14,18 +14,19 @@ overwrites the folder it reads, and each applied run cuts the lineage.
 
 from __future__ import annotations
 
+import threading
 import uuid
-from dataclasses import dataclass, field
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from salesmart.functions.dates import parse_order_date
 from salesmart.operators.snapshot import keyed_snapshot
+from salesmart.operators.concurrent import run_concurrently
 from salesmart.operators.upsert import CHANGE, scd1_merge
 from salesmart.schemas import ALL_TABLES, CUSTOMERS, ORDERS, PRODUCTS, SALES, TableSpec, silver_schema
 from salesmart.session import lake_for, spark_job
@@ -42,33 +43,36 @@ LOG_SCHEMA = T.StructType([
 ACTIONS = ("inserted", "updated", "unchanged", "untouched")
 
 
-@dataclass
 class SilverStore:
-    """A folder of silver tables with their load log."""
+    """A folder of silver tables, each with its own load log.
 
-    spark: SparkSession
-    root: str
-    null_safe: bool = False
-    _log_cache: list[dict] | None = field(default=None, repr=False)
+    Every table logs to its own folder, so loads of different tables can run
+    as concurrent Spark jobs without sharing an output directory.
+    """
 
-    @property
-    def log_path(self) -> str:
-        return f"{self.root}/_load_log"
+    def __init__(self, spark: SparkSession, root: str, null_safe: bool = False):
+        self.spark, self.root, self.null_safe = spark, root.rstrip("/"), null_safe
+        self._cache: dict[str, list[dict]] = {}
+        self._lock = threading.Lock()
 
-    def log(self) -> list[dict]:
-        """Applied (table, run) entries; one row per applied run, so small by nature."""
-        if self._log_cache is None:
-            try:
-                rows = self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path).collect()
-            except AnalysisException as e:
-                if "PATH_NOT_FOUND" not in str(e) and "does not exist" not in str(e):
-                    raise
-                rows = []
-            self._log_cache = sorted((r.asDict() for r in rows), key=lambda r: (r["table_name"], r["run_id"]))
-        return self._log_cache
+    def log_path(self, spec: TableSpec) -> str:
+        return f"{self.root}/_load_log/{spec.landed}"
 
     def applied(self, spec: TableSpec) -> list[dict]:
-        return [r for r in self.log() if r["table_name"] == spec.landed]
+        """Applied runs of one table, in run order; one row per run, so small by nature."""
+        with self._lock:
+            if spec.landed not in self._cache:
+                try:
+                    rows = self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path(spec)).collect()
+                except AnalysisException as e:
+                    if "PATH_NOT_FOUND" not in str(e) and "does not exist" not in str(e):
+                        raise
+                    rows = []
+                self._cache[spec.landed] = sorted((r.asDict() for r in rows), key=lambda r: r["run_id"])
+            return list(self._cache[spec.landed])
+
+    def log(self) -> list[dict]:
+        return [e for spec in ALL_TABLES for e in self.applied(spec)]
 
     def version_entry(self, spec: TableSpec, upto_run: int | None = None) -> dict | None:
         entries = [r for r in self.applied(spec) if upto_run is None or r["run_id"] <= upto_run]
@@ -90,10 +94,13 @@ class SilverStore:
             raise ValueError(f"silver {spec.landed} has no applied run")
         return df
 
-    def record(self, entry: dict) -> None:
+    def record(self, spec: TableSpec, entry: dict) -> None:
+        """Append the log row of an applied run; written after the version it names."""
         row = tuple(entry[f.name] for f in LOG_SCHEMA.fields)
-        self.spark.createDataFrame([row], LOG_SCHEMA).write.mode("append").parquet(self.log_path)
-        self._log_cache = None
+        self.spark.createDataFrame([row], LOG_SCHEMA).write.mode("append").parquet(self.log_path(spec))
+        with self._lock:
+            self._cache.setdefault(spec.landed, []).append(entry)
+            self._cache[spec.landed].sort(key=lambda r: r["run_id"])
 
     def quarantine_path(self, spec: TableSpec, run_id: int, attempt: str) -> str:
         return f"{self.root}/_quarantine/{spec.landed}/run={run_id}-{attempt}"
@@ -120,7 +127,8 @@ def apply_run(store: SilverStore, data_dir: str, spec: TableSpec, run: dict,
     """Merge one landed run into the table, write the new version and log it.
 
     ``rows`` are the run's landed rows (without ``run_id``); by default they are
-    read from the landed table.
+    read from the landed table.  Change counts are observed while the version
+    is written, so they cost no extra pass over the data.
     """
     spark = store.spark
     run_id = run["run_id"]
@@ -132,40 +140,60 @@ def apply_run(store: SilverStore, data_dir: str, spec: TableSpec, run: dict,
         merged = scd1_merge(target, source, spec.key, spec.compare, run["stamp_text"], store.null_safe)
         attempt = uuid.uuid4().hex[:8]
         version = f"{store.root}/{spec.landed}/run={run_id}-{attempt}"
-        merged.write.parquet(version)
+        changes = Observation(f"changes-{attempt}")
+        observed = merged.observe(changes, F.count(F.lit(1)).alias("rows"),
+                                  *[F.count(F.when(F.col(CHANGE) == a, 1)).alias(a) for a in ACTIONS])
+        observed.write.parquet(version)
         quarantine = store.quarantine_path(spec, run_id, attempt)
-        snap.set_aside().write.parquet(quarantine)
+        aside = Observation(f"aside-{attempt}")
+        snap.set_aside().observe(aside, F.count(F.lit(1)).alias("n")).write.parquet(quarantine)
     finally:
         snap.distinct_keyed.unpersist()
-    counts = {r[CHANGE]: r["count"] for r in spark.read.parquet(version).groupBy(CHANGE).count().collect()}
+    counts = changes.get
     entry = {"table_name": spec.landed, "run_id": int(run_id), "version": version,
-             "rows": int(sum(counts.values())), "set_aside": int(spark.read.parquet(quarantine).count()),
-             "quarantine": quarantine,
-             **{a: int(counts.get(a, 0)) for a in ACTIONS}}
-    store.record(entry)
+             "rows": int(counts["rows"]), "set_aside": int(aside.get["n"]), "quarantine": quarantine,
+             **{a: int(counts[a]) for a in ACTIONS}}
+    store.record(spec, entry)
     return entry
 
 
+def _succeeded(spark: SparkSession, data_dir: str, upto_run: int | None) -> list[dict]:
+    return [r for r in run_log(spark, data_dir)
+            if r["status"] == "succeeded" and (upto_run is None or r["run_id"] <= upto_run)]
+
+
+def _load_table(store: SilverStore, data_dir: str, spec: TableSpec, runs: list[dict]) -> list[dict]:
+    done = []
+    for run in runs:
+        applied = {r["run_id"] for r in store.applied(spec)}
+        if run["run_id"] in applied:
+            continue
+        if applied and max(applied) > run["run_id"]:
+            raise RuntimeError(f"{spec.landed}: run {run['run_id']} arrives after run {max(applied)}")
+        done.append(apply_run(store, data_dir, spec, run))
+    return done
+
+
 def load_silver(store: SilverStore, data_dir: str, tables: Sequence[TableSpec] = ALL_TABLES,
                 upto_run: int | None = None, max_steps: int | None = None) -> list[dict]:
-    """Apply every succeeded run not yet applied, in run order, table by table.
+    """Apply every succeeded run not yet applied, in run order per table.
 
-    ``upto_run`` stops at a run id; ``max_steps`` bounds how many (table, run)
-    merges this call performs, leaving the rest for the next call.  Returns the
-    log entries written by this call.
+    Tables are independent, so each table's runs go through one thread and
+    the tables' Spark jobs run concurrently.  ``upto_run`` stops at a run id.
+    ``max_steps`` bounds how many (table, run) merges this call performs, run by
+    run and table by table in order, leaving the rest for the next call.
+    Returns the log entries written by this call.
     """
-    spark = store.spark
-    runs = [r for r in run_log(spark, data_dir)
-            if r["status"] == "succeeded" and (upto_run is None or r["run_id"] <= upto_run)]
+    runs = _succeeded(store.spark, data_dir, upto_run)
+    if max_steps is None:
+        results = run_concurrently([lambda spec=spec: _load_table(store, data_dir, spec, runs) for spec in tables])
+        return [e for part in results for e in part]
     done: list[dict] = []
     for run in runs:
         for spec in tables:
-            applied = {r["run_id"] for r in store.applied(spec)}
-            if run["run_id"] in applied:
+            if run["run_id"] in {r["run_id"] for r in store.applied(spec)}:
                 continue
-            if applied and max(applied) > run["run_id"]:
-                raise RuntimeError(f"{spec.landed}: run {run['run_id']} arrives after run {max(applied)}")
-            if max_steps is not None and len(done) >= max_steps:
+            if len(done) >= max_steps:
                 return done
             done.append(apply_run(store, data_dir, spec, run))
     return done
@@ -333,3 +361,11 @@ def incremental_orders_watermark(spark: SparkSession, data_dir: str, base_run: i
     landed = landed_run(spark, data_dir, ORDERS, latest["run_id"])
     out = f"{lake_for(spark, data_dir)}/incremental/{ORDERS.landed}/{uuid.uuid4().hex[:10]}"
     return incremental_apply(spark, target, landed, ORDERS, "OrderDate", latest["stamp_text"], out)
+
+
+@spark_job
+def silver_products_as_of_run(spark: SparkSession, data_dir: str, run_id: int = 2) -> DataFrame:
+    """The product table as it stood after ``run_id``: the prices a past report used."""
+    store = default_store(spark, data_dir)
+    load_silver(store, data_dir, [PRODUCTS], upto_run=run_id)
+    return store.table(PRODUCTS, upto_run=run_id)

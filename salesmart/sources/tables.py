@@ -31,13 +31,14 @@ def catalog_name(name: str) -> str:
     return ".".join(clean)
 
 
-def declare_external(spark: SparkSession, name: str, path: str, fmt: str = "parquet") -> str:
+def declare_external(spark: SparkSession, name: str, path: str, fmt: str = "parquet",
+                     schema: T.StructType | None = None) -> str:
     """(Re)declare ``name`` over the files at ``path``; dropping an external table keeps its files."""
     ident = catalog_name(name)
     db = ident.split(".")[0]
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
     spark.sql(f"DROP TABLE IF EXISTS {ident}")
-    spark.catalog.createTable(ident, path=path, source=fmt)
+    spark.catalog.createTable(ident, path=path, source=fmt, schema=schema)
     return ident
 
 
@@ -69,12 +70,17 @@ def read_current(spark: SparkSession, root: str) -> DataFrame | None:
     return None if path is None else spark.read.parquet(path)
 
 
-def publish(spark: SparkSession, df: DataFrame, name: str, root: str) -> DataFrame:
-    """Write ``df`` as a new version under ``root`` and point catalog table ``name`` at it."""
+def publish(spark: SparkSession, df: DataFrame, name: str, root: str, keep_list: bool = False) -> DataFrame:
+    """Write ``df`` as a new version under ``root`` and point catalog table ``name`` at it.
+
+    With ``keep_list`` the version is also appended to the table's version list,
+    so a later session finds it with :func:`current_version`.
+    """
     path = new_version_path(root)
     df.write.mode("errorifexists").parquet(path)
-    record_version(spark, root, path)
-    ident = declare_external(spark, name, path)
+    if keep_list:
+        record_version(spark, root, path)
+    ident = declare_external(spark, name, path, schema=df.schema)
     return spark.table(ident)
 
 

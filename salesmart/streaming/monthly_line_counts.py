@@ -45,7 +45,7 @@ def streaming_monthly_line_counts(spark: SparkSession, data_dir: str) -> DataFra
     table_root = f"{root}/table"
 
     def keep(batch: DataFrame, batch_id: int) -> None:
-        publish(spark, batch, f"{catalog_db('streaming', data_dir)}.monthly_line_counts", table_root)
+        publish(spark, batch, f"{catalog_db('streaming', data_dir)}.monthly_line_counts", table_root, keep_list=True)
 
     q = (counts.writeStream.outputMode("complete").foreachBatch(keep)
          .option("checkpointLocation", f"{root}/_checkpoint").trigger(availableNow=True).start())

@@ -20,7 +20,6 @@ def stream_sales_upsert(spark: SparkSession, data_dir: str, root: str) -> Silver
     store = SilverStore(spark, f"{root}/store")
 
     def applied() -> set[int]:
-        store._log_cache = None
         return {r["run_id"] for r in store.applied(SALES)}
 
     def apply(run: dict, rows: DataFrame) -> None:
@@ -28,7 +27,6 @@ def stream_sales_upsert(spark: SparkSession, data_dir: str, root: str) -> Silver
 
     run_to_end(landed_stream(spark, data_dir, SALES), run_batches(spark, data_dir, applied, apply),
                f"{root}/_checkpoint")
-    store._log_cache = None
     return store
 
 
