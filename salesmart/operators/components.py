@@ -4,9 +4,9 @@ Records that share a key (an email, an address) are linked.  Instead of joining
 every pair of records that share a key, each record is joined to its keys: a
 key takes the smallest label of its records, a record the smallest label of
 its keys, and records then jump to their label's label.  Labels only decrease,
-and the loop stops when a round changes none.  Every round is written to the
-checkpoint folder, so the lineage stays one round long and a lost executor
-recomputes at most one round.
+and the loop stops when a round changes none.  Every round is written as a
+table in the shared checkpoint folder, so the lineage stays one round long and
+a lost executor recomputes at most one round.
 """
 
 from __future__ import annotations
@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.session import materialize
+
 
 def connected_components(edges: DataFrame, node: str = "node", key: str = "key",
                          max_rounds: int = 100) -> DataFrame:
@@ -21,8 +23,8 @@ def connected_components(edges: DataFrame, node: str = "node", key: str = "key",
 
     ``edges`` holds (node, key) links; nodes without keys are absent.
     """
-    links = edges.select(F.col(node).alias("node"), F.col(key).alias("key")).distinct().checkpoint()
-    labels = links.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
+    links = materialize(edges.select(F.col(node).alias("node"), F.col(key).alias("key")).distinct(), "links")
+    labels = materialize(links.select("node").distinct().withColumn("label", F.col("node")), "labels")
     for _ in range(max_rounds):
         key_min = links.join(labels, "node").groupBy("key").agg(F.min("label").alias("kl"))
         via_keys = links.join(key_min, "key").groupBy("node").agg(F.min("kl").alias("kl"))
@@ -31,7 +33,8 @@ def connected_components(edges: DataFrame, node: str = "node", key: str = "key",
         # Pointer jump: take the label of the node the label names, when that is smaller.
         hop = step.select(F.col("node").alias("label"), F.col("label").alias("hop"))
         jumped = (step.join(hop, "label", "left")
-                  .select("node", F.least("label", F.coalesce("hop", "label")).alias("label"))).checkpoint()
+                  .select("node", F.least("label", F.coalesce("hop", "label")).alias("label")))
+        jumped = materialize(jumped, "labels")
         changed = (jumped.join(labels.select("node", F.col("label").alias("old")), "node")
                    .where(F.col("label") != F.col("old")).limit(1).count())
         labels = jumped

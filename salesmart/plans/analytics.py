@@ -20,7 +20,7 @@ from salesmart.operators.ordered import count_ranked_ahead, running_total, top_w
 from salesmart.operators.topk import top_per_group
 from salesmart.plans.inputs import LatestCopy, known_customer_orders, latest_copy, left_join_on_key
 from salesmart.plans.reports import customer_lifetime_value_report
-from salesmart.session import spark_job
+from salesmart.session import materialize, spark_job
 
 
 # ---------------------------------------------------------------- shared shapes
@@ -269,6 +269,7 @@ def product_abc_class(spark: SparkSession, data_dir: str, a_share: float = 0.8,
                    .join(c.products.select("ProductId", "UnitPrice"), "ProductId")
                    .select("ProductId", (F.col("UnitPrice") * F.col("q")).alias("revenue"))
                    .where(F.col("revenue") > 0))
+    per_product = materialize(per_product)
     total = per_product.agg(F.sum("revenue")).first()[0]
     if total is None:
         return per_product.select("ProductId", "revenue", F.lit(None).cast("double").alias("cum_share"),
@@ -306,6 +307,8 @@ def rfm_segments(spark: SparkSession, data_dir: str, as_of: dt.date = dt.date(20
                 F.countDistinct("OrderId").alias("frequency"),
                 F.sum(F.col("UnitPrice") * F.col("Quantity")).alias("monetary"))
            .dropna(subset=["recency_days", "frequency", "monetary"]))
+    # Used four times below: compute it once and cut the lineage on shared storage.
+    per = materialize(per)
     n = per.count()
     # Customers strictly worse: a larger recency, a smaller frequency or monetary value.
     out = count_ranked_ahead(per, "recency_days", "_r", descending=True)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from salesmart.plans.analytics import basket_items
 from salesmart.plans.inputs import latest_copy
-from salesmart.session import spark_job
+from salesmart.session import materialize, spark_job
 
 
 def baskets(lines: DataFrame, orders: DataFrame) -> DataFrame:
@@ -37,7 +37,7 @@ def frequent_itemsets(basket_df: DataFrame, min_count: int, n: int) -> DataFrame
 def frequent_product_sets(spark: SparkSession, data_dir: str, floor: int = 5, share: float = 0.0005) -> DataFrame:
     """Every set of two or more products in at least max(floor, ceil(share * N)) baskets."""
     c = latest_copy(spark, data_dir)
-    b = baskets(c.lines, c.orders)
+    b = materialize(baskets(c.lines, c.orders))
     n = b.count()
     min_orders = max(floor, math.ceil(share * n))
     sets = frequent_itemsets(b, min_orders, n)
@@ -50,7 +50,7 @@ def frequent_product_sets(spark: SparkSession, data_dir: str, floor: int = 5, sh
 def frequently_bought_together(spark: SparkSession, data_dir: str, min_orders: int = 5) -> DataFrame:
     """Product pairs in at least ``min_orders`` baskets, with support, confidence and lift."""
     c = latest_copy(spark, data_dir)
-    b = baskets(c.lines, c.orders)
+    b = materialize(baskets(c.lines, c.orders))
     n = b.count()
     sets = frequent_itemsets(b, min_orders, n)
     singles = sets.where(F.size("items") == 1).select(F.col("items")[0].alias("item"), F.col("freq").alias("n_item"))

@@ -48,21 +48,19 @@ def apply_job_conf(spark: SparkSession) -> None:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints (``spark.checkpoint.dir``).
+    """The shared folder for checkpoints: ``spark.checkpoint.dir`` as the cluster names it.
 
-    Jobs cut long lineages by writing there.  It must be set on a cluster; a
-    session without one gets no silent machine-local fallback.
+    Only when the session names none do jobs fall back to a folder inside the
+    lake, which lives on the same shared storage as the tables.
     """
-    d = spark.conf.get("spark.checkpoint.dir", None)
+    d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not d:
-        d = spark.sparkContext.getCheckpointDir()
-    if not d:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+        d = f"{lake_root(spark)}/_checkpoints"
     return d.rstrip("/")
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make sure the SparkContext checkpoints into the configured shared folder."""
+    """Make sure ``DataFrame.checkpoint`` writes into the shared checkpoint folder."""
     d = checkpoint_root(spark)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(d)
@@ -112,3 +110,16 @@ def spark_job(fn):
 def catalog_db(layer: str, data_dir: str) -> str:
     """Catalog database holding one layer's tables derived from one source folder."""
     return f"{layer}_{source_tag(data_dir)}"
+
+
+def materialize(df, label: str = "stage"):
+    """Compute ``df`` once into a Parquet table in the shared checkpoint folder and read it back.
+
+    For a frame that several later steps read: the written table is computed
+    once, cuts the lineage, and survives a lost executor.  Each call writes a
+    fresh folder, so concurrent jobs never share one.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -83,3 +83,25 @@ def test_connected_components_match_union_find(spark):
     df = spark.createDataFrame(edges, "node BIGINT, key STRING")
     got = {r["node"]: r["component"] for r in connected_components(df).collect()}
     assert got == union_find(edges)
+
+
+def test_identity_clusters_match_union_find_on_landed_customers(spark, odd):
+    from salesmart.plans.identity import customer_identity_clusters
+    from tests.oracle import duck_rows
+    _, rows = duck_rows(odd, """
+        SELECT DISTINCT CustomerId, nullif(lower(trim(Email)), ''), nullif(lower(trim(Address)), ''),
+               nullif(lower(trim(City)), '')
+        FROM customers WHERE run_id = 4 AND CustomerId IS NOT NULL""")
+    edges = []
+    for cid, email, address, city in rows:
+        if email is not None:
+            edges.append((cid, ("e", email)))
+        if address is not None and city is not None:
+            edges.append((cid, ("a", address, city)))
+    comp = union_find(edges)
+    sizes = {}
+    for n, c in comp.items():
+        sizes[c] = sizes.get(c, 0) + 1
+    want = {n: (c, sizes[c]) for n, c in comp.items() if sizes[c] >= 2}
+    got = {r["CustomerId"]: (r["cluster_id"], r["cluster_size"]) for r in customer_identity_clusters(spark, odd).collect()}
+    assert got == want
