@@ -32,8 +32,9 @@ from salesmart.session import spark_job
 #: How the tokenizer cuts a text into pieces that are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
-TEXT_BYTES = 8 << 20
-BLOCK_PIECES = 50_000
+TEXT_BYTES = 4 << 20
+BLOCK_PIECES = 20_000
+MOST_STRETCHES = 300_000
 LONG_PIECE = 256
 #: A space before more white space (as either of the two pattern engines sees it) or at the end.
 ODD_SPACE = r" (?:[\x{09}-\x{0D}\x{1C}-\x{20}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]|\z)"
@@ -94,7 +95,7 @@ def merge_table(vocabulary: list[bytes]) -> pa.Table:
 
 
 def _connect(**tables: pa.Table) -> duckdb.DuckDBPyConnection:
-    db = duckdb.connect(":memory:", config={"threads": 1, "memory_limit": "400MB"})
+    db = duckdb.connect(":memory:", config={"threads": 1, "memory_limit": "200MB"})
     for name, rows in tables.items():
         db.register("given", rows)
         db.execute(f"CREATE TABLE {name} AS FROM given")
@@ -143,6 +144,9 @@ class PieceEncoder:
         self.of_byte = np.array([self.rank[bytes([i])] for i in range(256)], dtype=np.int32)
         self.db = _connect(merges=merge_table(vocabulary))
         self.pattern = regex.compile(SPLIT_PATTERN)
+        self._forget()
+
+    def _forget(self) -> None:
         self.pieces, self.piece_tokens = _Numbers(), RaggedInts()
         self.stretches, self.stretch_tokens = _Numbers(), RaggedInts()
 
@@ -195,6 +199,8 @@ class PieceEncoder:
         A space followed by a character that is not white space always starts a
         piece, so texts are cut there first and equal stretches are looked up once.
         """
+        if len(self.stretches) > MOST_STRETCHES:  # bounds the memory, whatever the size of a partition
+            self._forget()
         texts = texts.fill_null("")
         odd = pc.match_substring_regex(texts, ODD_SPACE)
         if pc.any(odd).as_py():  # few texts have a space before other white space or at their end
@@ -251,7 +257,7 @@ def bpe_decode(ids: Column | str, vocabulary: list[bytes]) -> Column:
         for lists in batches:
             sizes = pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False)
             out = [b""] * len(lists)
-            for rows in _runs(sizes, TEXT_BYTES // 8):
+            for rows in _runs(sizes, TEXT_BYTES // 4):
                 n = sizes[rows]
                 db.register("tokens", pa.table({
                     "doc": np.repeat(np.arange(rows.start, rows.stop), n), "pos": np.arange(n.sum(), dtype=np.int32),

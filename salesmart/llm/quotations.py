@@ -14,10 +14,12 @@ from collections.abc import Sequence
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 from salesmart.session import materialize
 
-PARSED = "struct<own: string, quotes: array<struct<level: int, line: string>>>"
+QUOTE = StructType([StructField("level", IntegerType()), StructField("line", StringType())])
+PARSED = StructType([StructField("own", StringType()), StructField("quotes", ArrayType(QUOTE))])
 
 
 def split_quotes(text: str | None) -> tuple[str, list[tuple[int, str]]]:

@@ -11,7 +11,7 @@ reads every whole text where it lies, without a shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from zlib import crc32
 
@@ -51,14 +51,16 @@ def text_features(text: bytes | None) -> np.ndarray:
     return np.concatenate(parts).astype(np.uint32)
 
 
-def fit_ftrl(texts: list[bytes | None], labels: np.ndarray, alpha: float = 0.3, beta: float = 1.0,
+def fit_ftrl(texts: Iterable[bytes | None], labels: Sequence[float], alpha: float = 0.3, beta: float = 1.0,
              l1: float = 2.0, l2: float = 1.0, epochs: int = 3, min_rows: int = 3) -> ToxicityModel:
     """FTRL-proximal over the rows in the given order; features of fewer than ``min_rows`` rows are left out."""
     rows = [np.unique(text_features(t)) for t in texts]
     if not rows:
         return ToxicityModel(np.empty(0, dtype=np.uint32), np.empty(0), 0.0)
-    names, seen = np.unique(np.concatenate(rows), return_counts=True)
-    names = names[seen >= min_rows]
+    names = np.concatenate(rows)
+    names.sort()
+    starts = np.flatnonzero(np.concatenate(([True], names[1:] != names[:-1])))[:len(names)]
+    names = names[starts[np.diff(np.append(starts, len(names))) >= min_rows]]
     for i, r in enumerate(rows):
         at = np.searchsorted(names, r)
         at[at == len(names)] = 0
@@ -118,12 +120,15 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, text: str = "text", key: st
               .repartition(1).sortWithinPartitions(F.xxhash64("k"), "k", "y", "t").select("t", "y"))
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        texts, ys = [], []
-        for b in batches:
-            texts += utf8(b.column(0))
-            ys += b.column(1).to_pylist()
-        if texts:
-            m = fit_ftrl(texts, np.array(ys))
+        ys: list[float] = []
+
+        def texts() -> Iterator[bytes | None]:
+            for b in batches:
+                ys.extend(b.column(1).to_pylist())
+                yield from utf8(b.column(0))
+
+        m = fit_ftrl(texts(), ys)
+        if ys:
             yield pa.RecordBatch.from_pydict({"hash": np.append(m.hashes.astype(np.int64), -1),
                                               "weight": np.append(m.weights, m.bias)})
 

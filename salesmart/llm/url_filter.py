@@ -17,6 +17,7 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from salesmart.llm.arrow_text import utf8
 from salesmart.session import materialize, spark_job
@@ -50,7 +51,7 @@ def fitting_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]]) -
     return found
 
 
-@F.arrow_udf("double")
+@F.arrow_udf(DoubleType())
 def entropy(texts: pa.Array) -> pa.Array:
     """Bits per byte of each text, from its own byte frequencies."""
     out = np.zeros(len(texts))
