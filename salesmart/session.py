@@ -12,13 +12,15 @@ LAKE_CONF = "salesmart.lake.dir"
 
 # Settings every job relies on: UTC session clock (audit stamps are UTC instants
 # shifted by a fixed offset), adaptive execution for runtime join choice and skew
-# splitting, and Arrow for the few pandas-backed steps.
+# splitting, and Arrow for the few Python steps, in batches small enough that rows
+# with long texts do not fill the memory of a worker.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20),
 }
 
 
