@@ -32,7 +32,8 @@ from salesmart.session import spark_job
 #: How the tokenizer cuts a text into pieces that are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
-TEXT_BYTES = 4 << 20
+TEXT_BYTES = 2 << 20
+TOKENS = 1 << 18
 BLOCK_PIECES = 20_000
 MOST_STRETCHES = 300_000
 LONG_PIECE = 256
@@ -232,16 +233,44 @@ def _runs(sizes: np.ndarray, most: int) -> Iterator[slice]:
         start = stop
 
 
+def _encode(encoder: PieceEncoder, texts: pa.Array) -> pa.Array:
+    sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
+    parts = [encoder.encode(texts[rows]) for rows in _runs(sizes, TEXT_BYTES)]
+    return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
+
+
+class TokenDecoder:
+    """Turns lists of token ids back into bytes.
+
+    Bytes are held as the characters of the same number, so that parts of a
+    character are valid text for the database.
+    """
+
+    def __init__(self, vocabulary: list[bytes]) -> None:
+        self.db = _connect(vocabulary=pa.table({"tok": np.arange(len(vocabulary), dtype=np.int32),
+                                                "chars": [t.decode("latin-1") for t in vocabulary]}))
+
+    def decode(self, lists: pa.Array) -> pa.Array:
+        sizes = pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False)
+        out = [b""] * len(lists)
+        for rows in _runs(sizes, TOKENS):
+            n = sizes[rows]
+            self.db.register("tokens", pa.table({
+                "doc": np.repeat(np.arange(rows.start, rows.stop), n), "pos": np.arange(n.sum(), dtype=np.int32),
+                "tok": lists[rows].flatten()}))
+            found = self.db.sql(DECODE).to_arrow_table()
+            for doc, chars in zip(found["doc"].to_pylist(), found["chars"].to_pylist(), strict=True):
+                out[doc] = chars.encode("latin-1")
+        return pa.array(out, pa.binary())
+
+
 def bpe_encode(text: Column | str, vocabulary: list[bytes]) -> Column:
     """Column with a text's token ids; a NULL or empty text has an empty list."""
 
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = PieceEncoder(vocabulary)
-        for texts in batches:
-            sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
-            parts = [encoder.encode(texts[rows]) for rows in _runs(sizes, TEXT_BYTES)]
-            yield pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
+        yield from (_encode(encoder, texts) for texts in batches)
 
     return encode(text)
 
@@ -251,25 +280,24 @@ def bpe_decode(ids: Column | str, vocabulary: list[bytes]) -> Column:
 
     @F.arrow_udf("binary")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        # Bytes are held as the characters of the same number, so that parts of a character are valid text.
-        db = _connect(vocabulary=pa.table({"tok": np.arange(len(vocabulary), dtype=np.int32),
-                                           "chars": [t.decode("latin-1") for t in vocabulary]}))
-        for lists in batches:
-            sizes = pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False)
-            out = [b""] * len(lists)
-            for rows in _runs(sizes, TEXT_BYTES // 4):
-                n = sizes[rows]
-                db.register("tokens", pa.table({
-                    "doc": np.repeat(np.arange(rows.start, rows.stop), n), "pos": np.arange(n.sum(), dtype=np.int32),
-                    "tok": lists[rows].flatten()}))
-                found = db.sql(DECODE).to_arrow_table()
-                for doc, chars in zip(found["doc"].to_pylist(), found["chars"].to_pylist(), strict=True):
-                    out[doc] = chars.encode("latin-1")
-            yield pa.array(out, pa.binary())
+        yield from map(TokenDecoder(vocabulary).decode, batches)
 
     return decode(ids)
 
 
+def bpe_round_trip(text: Column | str, vocabulary: list[bytes]) -> Column:
+    """Struct column (ids, decoded): a text's token ids and what those decode to, in one Python worker per task."""
+
+    @F.arrow_udf("struct<ids: array<int>, decoded: binary>")
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder, decoder = PieceEncoder(vocabulary), TokenDecoder(vocabulary)
+        for texts in batches:
+            ids = _encode(encoder, texts)
+            yield pa.StructArray.from_arrays([ids, decoder.decode(ids)], ["ids", "decoded"])
+
+    return both(text)
+
+
 def tokenized(docs: DataFrame, vocabulary_path: str | None = None, text: str = "text") -> DataFrame:
     """Add ``ids``, the token ids of each whole text, and ``decoded``, the bytes they stand for.
 
@@ -277,7 +305,8 @@ def tokenized(docs: DataFrame, vocabulary_path: str | None = None, text: str = "
     from the folder that the environment variable TOKENIZER_DIR names.
     """
     vocabulary = read_vocabulary(vocabulary_path or os.environ["TOKENIZER_DIR"])
-    return docs.withColumn("ids", bpe_encode(text, vocabulary)).withColumn("decoded", bpe_decode("ids", vocabulary))
+    rows = docs.withColumn("_tokens", bpe_round_trip(text, vocabulary))
+    return rows.withColumns({"ids": F.col("_tokens.ids"), "decoded": F.col("_tokens.decoded")}).drop("_tokens")
 
 
 @spark_job

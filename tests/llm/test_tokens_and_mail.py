@@ -21,6 +21,9 @@ def test_ids_equal_the_reference_and_decode_to_the_text(spark):
     for r in byte_bpe.tokenized(odd_documents(spark, texts)).collect():
         assert r["ids"] == plain.encode_ordinary(r["text"] or "")
         assert bytes(r["decoded"]) == (r["text"] or "").encode()
+    apart = odd_documents(spark, texts[:6]).withColumn("ids", byte_bpe.bpe_encode("text", vocabulary))
+    for r in apart.withColumn("bytes", byte_bpe.bpe_decode("ids", vocabulary)).collect():
+        assert bytes(r["bytes"]) == (r["text"] or "").encode()
 
 
 def test_no_rows_to_tokenize(spark):
