@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from salesmart.session import materialize
+
 
 def running_total(df: DataFrame, order: Sequence[Column], value: str, out: str,
                   buckets: int | None = None) -> DataFrame:
@@ -24,7 +26,8 @@ def running_total(df: DataFrame, order: Sequence[Column], value: str, out: str,
     """
     spark = df.sparkSession
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).withColumn("_bucket", F.spark_partition_id())
+    # Stored, so that totals and offsets see the same buckets: range edges come from a sample.
+    ranged = materialize(df.repartitionByRange(n, *order).withColumn("_bucket", F.spark_partition_id()), "ranged")
     local_w = (Window.partitionBy("_bucket").orderBy(*order)
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     local = ranged.withColumn("_local", F.sum(F.coalesce(F.col(value), F.lit(0))).over(local_w))

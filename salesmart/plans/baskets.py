@@ -1,8 +1,8 @@
-"""Market-basket mining: products bought together, with Spark ML's parallel FP-growth.
+"""Market-basket mining: products bought together.
 
-Baskets are orders: the distinct products of an order's lines.  FP-growth
-counts itemsets on conditional FP-trees built per item group, so it never
-spells out every pair of a basket the way a self-join of order lines would.
+Baskets are orders: the distinct products of an order's lines.  Pairs are counted
+by joining an order's products to each other; sets of any size come from Spark
+ML's parallel FP-growth.
 """
 
 from __future__ import annotations
@@ -48,20 +48,21 @@ def frequent_product_sets(spark: SparkSession, data_dir: str, floor: int = 5, sh
 
 @spark_job
 def frequently_bought_together(spark: SparkSession, data_dir: str, min_orders: int = 5) -> DataFrame:
-    """Product pairs in at least ``min_orders`` baskets, with support, confidence and lift."""
+    """Product pairs in at least ``min_orders`` baskets, with support, confidence and lift.
+
+    Only products that are in enough baskets themselves are paired, and pairs are
+    counted within each order; nothing but the number of baskets leaves the executors.
+    """
     c = latest_copy(spark, data_dir)
-    b = materialize(baskets(c.lines, c.orders))
-    n = b.count()
-    sets = frequent_itemsets(b, min_orders, n)
-    singles = sets.where(F.size("items") == 1).select(F.col("items")[0].alias("item"), F.col("freq").alias("n_item"))
-    pairs = (sets.where(F.size("items") == 2)
-             .select(F.array_min("items").alias("product_a"), F.array_max("items").alias("product_b"),
-                     F.col("freq").alias("orders_together")))
-    a = singles.select(F.col("item").alias("product_a"), F.col("n_item").alias("n_a"))
-    bb = singles.select(F.col("item").alias("product_b"), F.col("n_item").alias("n_b"))
-    total = F.lit(float(n))
-    return (pairs.join(a, "product_a").join(bb, "product_b")
-            .select("product_a", "product_b", "orders_together",
-                    (F.col("orders_together") / total).alias("support"),
-                    (F.col("orders_together") / F.col("n_a")).alias("confidence"),
-                    ((F.col("orders_together") / F.col("n_a")) / (F.col("n_b") / total)).alias("lift")))
+    items = materialize(basket_items(c.lines, c.orders).select("OrderId", "ProductId").distinct(), "items")
+    total = F.lit(float(items.select("OrderId").distinct().count()))
+    counts = materialize(items.groupBy("ProductId").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_orders), "counts")
+    often = materialize(items.join(counts, "ProductId"), "often")
+    a = often.select("OrderId", F.col("ProductId").alias("product_a"), F.col("n").alias("n_a"))
+    b = often.select("OrderId", F.col("ProductId").alias("product_b"), F.col("n").alias("n_b"))
+    pairs = (a.join(b, "OrderId").where("product_a < product_b").groupBy("product_a", "product_b", "n_a", "n_b")
+             .agg(F.count(F.lit(1)).alias("orders_together")).where(F.col("orders_together") >= min_orders))
+    return pairs.select("product_a", "product_b", "orders_together",
+                        (F.col("orders_together") / total).alias("support"),
+                        (F.col("orders_together") / F.col("n_a")).alias("confidence"),
+                        ((F.col("orders_together") / F.col("n_a")) / (F.col("n_b") / total)).alias("lift"))

@@ -3,8 +3,8 @@
 History is revenue per product name and order month at current prices, with
 months that had no sale counted as zero.  Monthly revenue is dominated by rare
 very large orders, so a least-squares line chases those spikes; the forecast
-instead carries each name's median month over its recent ``window`` months
-forward (one grouped aggregation).  ``method="trend"`` gives the least-squares
+instead carries each name's median month forward (one grouped aggregation),
+over all of its history or, if ``window`` is given, its last months.  ``method="trend"`` gives the least-squares
 line (Spark's ``regr_slope``/``regr_intercept``) for series without spikes.
 ``backtest`` holds out the last months, forecasts them from the months before
 and reports the absolute errors, which is how the default was chosen.
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.dates import month_start
 from salesmart.plans.inputs import LatestCopy, latest_copy
-from salesmart.session import spark_job
+from salesmart.session import materialize, spark_job
 
 
 def monthly_name_revenue(c: LatestCopy) -> DataFrame:
@@ -38,14 +38,16 @@ def monthly_name_revenue(c: LatestCopy) -> DataFrame:
             .select("Name", "order_month", F.coalesce("revenue", F.lit(0)).alias("revenue")))
 
 
-def fit_and_forecast(history: DataFrame, horizon: int = 3, window: int = 24, method: str = "median") -> DataFrame:
+def fit_and_forecast(history: DataFrame, horizon: int = 3, window: int | None = None, method: str = "median") -> DataFrame:
     """Per name, the forecast of the ``horizon`` months after the last month of ``history``."""
     last = history.agg(F.max("order_month")).first()[0]
     if last is None:
         return history.sparkSession.createDataFrame(
             [], "Name STRING, forecast_month DATE, forecast_revenue DOUBLE")
     t = F.months_between("order_month", F.lit(last)).cast("int")
-    recent = history.withColumn("t", t).where(F.col("t") > -window)
+    recent = history.withColumn("t", t)
+    if window is not None:
+        recent = recent.where(F.col("t") > -window)
     fit = recent.groupBy("Name").agg(F.regr_slope("revenue", "t").alias("slope"),
                                      F.regr_intercept("revenue", "t").alias("intercept"),
                                      F.median("revenue").alias("level"))
@@ -61,7 +63,7 @@ def fit_and_forecast(history: DataFrame, horizon: int = 3, window: int = 24, met
                       F.greatest(line, F.lit(0.0)).cast("double").alias("forecast_revenue"))
 
 
-def backtest(history: DataFrame, holdout: int = 3, window: int = 24, method: str = "median") -> DataFrame:
+def backtest(history: DataFrame, holdout: int = 3, window: int | None = None, method: str = "median") -> DataFrame:
     """Forecast the last ``holdout`` months from the months before; per name absolute errors."""
     last = history.agg(F.max("order_month")).first()[0]
     cut = F.add_months(F.lit(last), -holdout)
@@ -74,6 +76,6 @@ def backtest(history: DataFrame, holdout: int = 3, window: int = 24, method: str
 
 
 @spark_job
-def sales_forecast(spark: SparkSession, data_dir: str, horizon: int = 3, window: int = 24) -> DataFrame:
+def sales_forecast(spark: SparkSession, data_dir: str, horizon: int = 3, window: int | None = None) -> DataFrame:
     """Revenue forecast per product name for the ``horizon`` months after the last order month."""
-    return fit_and_forecast(monthly_name_revenue(latest_copy(spark, data_dir)), horizon, window, "median")
+    return fit_and_forecast(materialize(monthly_name_revenue(latest_copy(spark, data_dir)), "history"), horizon, window, "median")

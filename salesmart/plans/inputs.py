@@ -2,7 +2,9 @@
 
 Reports read one landed run (the latest succeeded one unless told otherwise),
 keep identical rows once and drop every key that the run carries with several
-different rows.  Order dates are parsed on the way in.
+different rows.  Each clean copy is stored once per job: every step that needs
+it reads the stored table, and a join between stored tables can split a hot key.
+Order dates are parsed on reading.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ from pyspark.sql import functions as F
 from salesmart.functions.dates import parse_order_date
 from salesmart.operators.snapshot import clean_copy
 from salesmart.schemas import CUSTOMERS, ORDERS, PRODUCTS, SALES, TableSpec
+from salesmart.session import materialize
 from salesmart.sources.landed import landed_run, latest_succeeded_run
 
 
@@ -28,7 +31,7 @@ class LatestCopy:
     run_id: int
 
     def _clean(self, spec: TableSpec) -> DataFrame:
-        return clean_copy(landed_run(self.spark, self.data_dir, spec, self.run_id), spec.key)
+        return materialize(clean_copy(landed_run(self.spark, self.data_dir, spec, self.run_id), spec.key), spec.landed)
 
     @cached_property
     def lines(self) -> DataFrame:
@@ -58,11 +61,6 @@ def latest_copy(spark: SparkSession, data_dir: str, run_id: int | None = None) -
     return LatestCopy(spark, data_dir, rid)
 
 
-def lines_with_orders(lines: DataFrame, orders: DataFrame, *order_cols: str) -> DataFrame:
-    """Sale lines joined (inner, equal non-NULL keys) to the given order columns."""
-    return lines.join(orders.select("OrderId", *order_cols), "OrderId")
-
-
 def known_customer_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Orders whose CustomerId is the key of some customer row."""
     return orders.join(customers.select("CustomerId"), "CustomerId", "left_semi")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.plans.analytics import rfm_segments
-from salesmart.session import spark_job
+from salesmart.session import materialize, spark_job
 
 
 def rfm_features(rfm: DataFrame) -> DataFrame:
@@ -29,9 +29,10 @@ def rfm_features(rfm: DataFrame) -> DataFrame:
 @spark_job
 def customer_segments(spark: SparkSession, data_dir: str, k: int = 4, seed: int = 7) -> DataFrame:
     """One row per scored customer with its segment number and RFM values."""
-    feats = rfm_features(rfm_segments(spark, data_dir)).cache()
-    if feats.count() < k:
-        return feats.select("CustomerId", F.lit(0).alias("segment"), "recency_days", "frequency", "monetary")
+    rfm = materialize(rfm_segments(spark, data_dir), "rfm")
+    if rfm.isEmpty():
+        return rfm.select("CustomerId", F.lit(0).alias("segment"), "recency_days", "frequency", "monetary")
+    feats = rfm_features(rfm)
     model = KMeans(k=k, seed=seed, maxIter=30, featuresCol="features", predictionCol="segment").fit(feats)
     out = model.transform(feats).select("CustomerId", F.col("segment").cast("int"), "recency_days", "frequency",
                                         "monetary")

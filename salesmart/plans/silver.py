@@ -22,14 +22,13 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from salesmart.functions.dates import parse_order_date
 from salesmart.operators.snapshot import keyed_snapshot
 from salesmart.operators.concurrent import run_concurrently
 from salesmart.operators.upsert import CHANGE, scd1_merge
 from salesmart.schemas import ALL_TABLES, CUSTOMERS, ORDERS, PRODUCTS, SALES, TableSpec, silver_schema
-from salesmart.session import lake_for, spark_job
+from salesmart.session import folder_exists, lake_for, spark_job
 from salesmart.sources.landed import landed_run, run_log
 
 LOG_SCHEMA = T.StructType([
@@ -62,12 +61,8 @@ class SilverStore:
         """Applied runs of one table, in run order; one row per run, so small by nature."""
         with self._lock:
             if spec.landed not in self._cache:
-                try:
-                    rows = self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path(spec)).collect()
-                except AnalysisException as e:
-                    if "PATH_NOT_FOUND" not in str(e) and "does not exist" not in str(e):
-                        raise
-                    rows = []
+                path = self.log_path(spec)
+                rows = self.spark.read.schema(LOG_SCHEMA).parquet(path).collect() if folder_exists(self.spark, path) else []
                 self._cache[spec.landed] = sorted((r.asDict() for r in rows), key=lambda r: r["run_id"])
             return list(self._cache[spec.landed])
 

@@ -61,12 +61,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     return d.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make sure ``DataFrame.checkpoint`` writes into the shared checkpoint folder."""
-    d = checkpoint_root(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(d)
-    return d
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists in whatever file system its scheme names."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark._jsc.hadoopConfiguration()).exists(where)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether an existing ``path`` is a folder rather than a file."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(where).isDirectory()
 
 
 def lake_root(spark: SparkSession) -> str:
@@ -92,11 +96,6 @@ def lake_for(spark: SparkSession, data_dir: str) -> str:
     return f"{lake_root(spark)}/{source_tag(data_dir)}"
 
 
-def scratch_dir(spark: SparkSession, label: str) -> str:
-    """A fresh folder under the checkpoint root for one run of one job."""
-    return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:10]}"
-
-
 def spark_job(fn):
     """Mark a function of (spark, data_dir, ...) as a job: apply the job settings first."""
     import functools

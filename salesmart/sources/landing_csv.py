@@ -30,8 +30,8 @@ from salesmart.schemas import ALL_TABLES, BY_FOLDER, TableSpec
 
 # One field per match on ',' + line: a quoted field (closing quote or line end,
 # then anything up to the next comma), or raw text up to the next comma.
-FIELD_PATTERN = r',("(?:[^"\\]++|\\.)*+(?:"|$)[^,]*|[^,]*)'
-QUOTED_BODY = r'^"((?:[^"\\]++|\\.)*+)'
+FIELD_PATTERN = r',("(?:[^"\\]++|\\.|\\$)*+(?:"|$)[^,]*|[^,]*)'
+QUOTED_BODY = r'^"((?:[^"\\]++|\\.|\\$)*+)'
 INTEGER_TEXT = r"^[+-]?[0-9]+$"
 
 

@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from salesmart.session import folder_exists
+
 
 def new_version_path(root: str) -> str:
     """A fresh folder name under ``root`` (time-ordered, unique)."""
@@ -54,14 +56,11 @@ def record_version(spark: SparkSession, root: str, path: str) -> None:
 
 def current_version(spark: SparkSession, root: str) -> str | None:
     """The latest version folder of the table at ``root``, or None if it was never written."""
-    from pyspark.errors import AnalysisException
-    try:
-        row = (spark.read.schema(VERSIONS_SCHEMA).parquet(f"{root.rstrip('/')}/_versions")
-               .orderBy(F.col("written_ms").desc(), F.col("version").desc()).first())
-    except AnalysisException as e:
-        if "PATH_NOT_FOUND" in str(e) or "does not exist" in str(e):
-            return None
-        raise
+    path = f"{root.rstrip('/')}/_versions"
+    if not folder_exists(spark, path):
+        return None
+    row = (spark.read.schema(VERSIONS_SCHEMA).parquet(path)
+           .orderBy(F.col("written_ms").desc(), F.col("version").desc()).first())
     return None if row is None else row["version"]
 
 

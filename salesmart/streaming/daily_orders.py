@@ -20,12 +20,11 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.errors import AnalysisException
 
 from salesmart.functions.dates import parse_order_date
 from salesmart.schemas import ORDERS
-from salesmart.session import lake_for, spark_job
-from salesmart.streaming.runs import landed_stream, run_batches, run_to_end
+from salesmart.session import folder_exists, lake_for, spark_job
+from salesmart.streaming.runs import run_batches, run_to_end
 
 STATE_SCHEMA = T.StructType([
     T.StructField("run_id", T.LongType()), T.StructField("events", T.StringType()),
@@ -40,12 +39,8 @@ class DailyOrderState:
         self.spark, self.root, self.delay = spark, root.rstrip("/"), delay_days
 
     def log(self) -> list[dict]:
-        try:
-            rows = self.spark.read.schema(STATE_SCHEMA).parquet(f"{self.root}/_state").collect()
-        except AnalysisException as e:
-            if "PATH_NOT_FOUND" in str(e) or "does not exist" in str(e):
-                return []
-            raise
+        path = f"{self.root}/_state"
+        rows = self.spark.read.schema(STATE_SCHEMA).parquet(path).collect() if folder_exists(self.spark, path) else []
         return sorted((r.asDict() for r in rows), key=lambda r: r["run_id"])
 
     def events(self) -> DataFrame | None:
@@ -90,7 +85,7 @@ def stream_daily_orders(spark: SparkSession, data_dir: str, root: str, delay_day
     """Consume every landed order run not yet processed into the state at ``root``."""
     state = DailyOrderState(spark, f"{root}/state", delay_days)
     handler = run_batches(spark, data_dir, state.applied, state.apply)
-    run_to_end(landed_stream(spark, data_dir, ORDERS), handler, f"{root}/_checkpoint")
+    run_to_end(spark, data_dir, ORDERS, handler, f"{root}/_checkpoint")
     return state
 
 

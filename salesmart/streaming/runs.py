@@ -16,16 +16,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.schemas import TableSpec
+from salesmart.session import is_folder
 from salesmart.sources.landed import run_log
 
 
 def landed_stream(spark: SparkSession, data_dir: str, spec: TableSpec, max_files: int | None = None) -> DataFrame:
-    """The landed table ``spec`` of ``data_dir`` as a file stream."""
-    schema = spark.read.parquet(f"{data_dir.rstrip('/')}/{spec.landed}.parquet").schema
-    reader = (spark.readStream.schema(schema).option("pathGlobFilter", f"{spec.landed}.parquet"))
+    """The landed table ``spec`` of ``data_dir``, one file or a folder of part files, as a file stream."""
+    path = f"{data_dir.rstrip('/')}/{spec.landed}.parquet"
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
+    if not is_folder(spark, path):  # a stream reads folders only: take the one file of the folder it is in
+        reader, path = reader.option("pathGlobFilter", f"{spec.landed}.parquet"), data_dir
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
-    return reader.parquet(data_dir)
+    return reader.parquet(path)
 
 
 def run_batches(spark: SparkSession, data_dir: str, applied: Callable[[], set[int]],
@@ -45,8 +48,14 @@ def run_batches(spark: SparkSession, data_dir: str, applied: Callable[[], set[in
     return handle
 
 
-def run_to_end(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str) -> None:
-    """Process everything available now, then stop (a scheduled incremental job)."""
-    q = (stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
-         .trigger(availableNow=True).start())
+def run_to_end(spark: SparkSession, data_dir: str, spec: TableSpec, handler: Callable[[DataFrame, int], None],
+               checkpoint: str) -> None:
+    """Process everything available now, then stop (a scheduled incremental job).
+
+    A file replaced under its old name is not new to the stream, so runs that such
+    a file added are then taken from the table itself.
+    """
+    q = (landed_stream(spark, data_dir, spec).writeStream.foreachBatch(handler)
+         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()
+    handler(spark.read.parquet(f"{data_dir.rstrip('/')}/{spec.landed}.parquet"), -1)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from salesmart.plans.silver import SilverStore, apply_run
 from salesmart.schemas import SALES
 from salesmart.session import lake_for, spark_job
-from salesmart.streaming.runs import landed_stream, run_batches, run_to_end
+from salesmart.streaming.runs import run_batches, run_to_end
 
 
 def stream_sales_upsert(spark: SparkSession, data_dir: str, root: str) -> SilverStore:
@@ -25,8 +25,7 @@ def stream_sales_upsert(spark: SparkSession, data_dir: str, root: str) -> Silver
     def apply(run: dict, rows: DataFrame) -> None:
         apply_run(store, data_dir, SALES, run, rows=rows)
 
-    run_to_end(landed_stream(spark, data_dir, SALES), run_batches(spark, data_dir, applied, apply),
-               f"{root}/_checkpoint")
+    run_to_end(spark, data_dir, SALES, run_batches(spark, data_dir, applied, apply), f"{root}/_checkpoint")
     return store
 
 
