@@ -11,8 +11,10 @@ reads every whole text where it lies, without a shuffle.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 from zlib import crc32
 
 import numpy as np
@@ -54,17 +56,25 @@ def text_features(text: bytes | None) -> np.ndarray:
 def fit_ftrl(texts: Iterable[bytes | None], labels: Sequence[float], alpha: float = 0.3, beta: float = 1.0,
              l1: float = 2.0, l2: float = 1.0, epochs: int = 3, min_rows: int = 3) -> ToxicityModel:
     """FTRL-proximal over the rows in the given order; features of fewer than ``min_rows`` rows are left out."""
-    rows = [np.unique(text_features(t)) for t in texts]
-    if not rows:
+    # The features of all rows lie end to end in one buffer, which takes a fraction of the memory of many small arrays.
+    found, ends = array("I"), [0]
+    for t in texts:
+        found.frombytes(np.unique(text_features(t)).tobytes())
+        ends.append(len(found))
+    if len(ends) == 1:
         return ToxicityModel(np.empty(0, dtype=np.uint32), np.empty(0), 0.0)
-    names = np.concatenate(rows)
-    names.sort()
-    starts = np.flatnonzero(np.concatenate(([True], names[1:] != names[:-1])))[:len(names)]
-    names = names[starts[np.diff(np.append(starts, len(names))) >= min_rows]]
-    for i, r in enumerate(rows):
+    names = np.sort(np.frombuffer(found, dtype=np.uint32))
+    last = max(0, len(names) - min_rows + 1)
+    names = np.unique(names[:last][names[:last] == names[min_rows - 1:]])
+    places, spans = array("i"), [0]
+    for i, j in pairwise(ends):
+        r = np.frombuffer(found[i:j], dtype=np.uint32)
         at = np.searchsorted(names, r)
         at[at == len(names)] = 0
-        rows[i] = at[names[at] == r].astype(np.int32) if len(names) else at[:0].astype(np.int32)
+        places.frombytes((at[names[at] == r] if len(names) else at[:0]).astype(np.int32).tobytes())
+        spans.append(len(places))
+    del found
+    rows = np.frombuffer(places, dtype=np.int32)
     z, n = np.zeros(len(names) + 1), np.zeros(len(names) + 1)  # the last place is the intercept
 
     def weights(at: np.ndarray) -> np.ndarray:
@@ -74,8 +84,8 @@ def fit_ftrl(texts: Iterable[bytes | None], labels: Sequence[float], alpha: floa
         return np.where(np.abs(za) <= penalty, 0.0, w)
 
     for _ in range(epochs):
-        for r, y in zip(rows, labels, strict=True):
-            at = np.append(r, len(names))
+        for (i, j), y in zip(pairwise(spans), labels, strict=True):
+            at = np.append(rows[i:j], len(names))
             w = weights(at)
             g = 1.0 / (1.0 + np.exp(-np.clip(w.sum(), -35, 35))) - y
             root = np.sqrt(n[at])
