@@ -320,28 +320,39 @@ def yearly_revenue_from_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- incremental load by watermark
 
-WATERMARK_SCHEMA = "table_name STRING, watermark DATE"
+INCREMENT_SCHEMA = "load INT, folder STRING, watermark DATE"
 
 
-def incremental_apply(spark: SparkSession, target: DataFrame, landed: DataFrame, spec: TableSpec,
-                      date_col: str, stamp_text: str, out_path: str) -> DataFrame:
-    """Apply only landed rows dated at or after the target's watermark, then store both.
+def incremental_load(spark: SparkSession, root: str, landed: DataFrame, spec: TableSpec, date_col: str,
+                     stamp_text: str, base: DataFrame | None = None) -> DataFrame:
+    """Apply only landed rows dated at or after the stored watermark, then store the table and its new mark.
 
-    The watermark is the latest ``date_col`` in the target.  Rows with a NULL or
+    ``root`` holds the table: one folder per load, and a log that names each load's
+    folder and watermark, written last.  A load carries on from the newest logged
+    one, so a stopped load is simply repeated.  Only the first load reads ``base``
+    and takes the latest ``date_col`` in it as the watermark.  Rows with a NULL or
     earlier date are not read, so late rows and changes to older rows are missed
-    by design: that is the cost of an incremental load.  The result goes to
-    ``out_path`` and the new watermark to ``out_path/_watermark``.
+    by design: that is the cost of an incremental load.
     """
-    mark = target.agg(F.max(date_col)).first()[0]
+    log = f"{root}/_loads"
+    last = (spark.read.schema(INCREMENT_SCHEMA).parquet(log).orderBy(F.desc("load")).first()
+            if folder_exists(spark, log) else None)
+    if last is not None:
+        number, target, mark = last["load"] + 1, spark.read.parquet(f"{root}/{last['folder']}/table"), last["watermark"]
+    elif base is not None:
+        number, target, mark = 1, base, base.agg(F.max(date_col)).first()[0]
+    else:
+        raise ValueError(f"{root} holds no earlier load, so the first one needs a base table")
     parsed = parse_order_date(date_col) if spec is ORDERS else F.col(date_col)
     fresh = landed.where(parsed >= F.lit(mark)) if mark is not None else landed.where(parsed.isNotNull())
     source, snap = run_source(spark, "", spec, 0, rows=fresh)
+    folder = f"load-{number}-{uuid.uuid4().hex[:10]}"
     merged = scd1_merge(target, source, spec.key, spec.compare, stamp_text).drop(CHANGE)
-    merged.write.parquet(f"{out_path}/table")
-    snap.set_aside().write.parquet(f"{out_path}/_quarantine")
-    stored = spark.read.parquet(f"{out_path}/table")
-    (stored.agg(F.max(date_col).alias("watermark")).select(F.lit(spec.landed).alias("table_name"), "watermark")
-     .write.parquet(f"{out_path}/_watermark"))
+    merged.write.parquet(f"{root}/{folder}/table")
+    snap.set_aside().write.parquet(f"{root}/{folder}/quarantine")
+    stored = spark.read.parquet(f"{root}/{folder}/table")
+    (stored.agg(F.max(date_col).alias("watermark"))
+     .select(F.lit(number).alias("load"), F.lit(folder).alias("folder"), "watermark").write.mode("append").parquet(log))
     return stored
 
 
@@ -355,7 +366,7 @@ def incremental_orders_watermark(spark: SparkSession, data_dir: str, base_run: i
     latest = log[-1]
     landed = landed_run(spark, data_dir, ORDERS, latest["run_id"])
     out = f"{lake_for(spark, data_dir)}/incremental/{ORDERS.landed}/{uuid.uuid4().hex[:10]}"
-    return incremental_apply(spark, target, landed, ORDERS, "OrderDate", latest["stamp_text"], out)
+    return incremental_load(spark, out, landed, ORDERS, "OrderDate", latest["stamp_text"], base=target)
 
 
 @spark_job

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from salesmart.plans import silver
 from salesmart.plans.sql import load
-from salesmart.schemas import ALL_TABLES, SALES
+from salesmart.schemas import ALL_TABLES, ORDERS, SALES, silver_schema
 from salesmart.session import lake_for
 from salesmart.streaming.sales_upsert import stream_sales_upsert
 from tests.oracle import assert_same_rows, duck_connect
@@ -79,3 +80,21 @@ def test_silver_tables_hold_one_row_per_key(spark, odd):
     for spec in ALL_TABLES:
         df = silver._silver_job(spark, odd, spec)
         assert df.where(F.col(spec.key).isNotNull()).groupBy(spec.key).count().where("count > 1").count() == 0
+
+
+def test_incremental_load_carries_on_from_the_stored_watermark(spark, odd):
+    root = f"{lake_for(spark, odd)}/test_increment/{uuid.uuid4().hex[:6]}"
+    landed = lambda *rows: spark.createDataFrame(rows, "OrderId long, CustomerId long, OrderDate string")
+    load = lambda rows, **more: silver.incremental_load(spark, root, rows, ORDERS, "OrderDate", "2024-01-02 14:42:00", **more)
+    orders = lambda df: sorted((r["OrderId"], r["CustomerId"], str(r["OrderDate"])) for r in df.collect())
+    with pytest.raises(ValueError):
+        load(landed((1, 1, "2023-01-01")))
+    base = spark.createDataFrame([], silver_schema(ORDERS))
+    first = load(landed((1, 10, "2023-01-01"), (2, 20, "2023-03-01"), (3, 30, None)), base=base)
+    assert orders(first) == [(1, 10, "2023-01-01"), (2, 20, "2023-03-01")]
+    # Order 1 changed and order 4 came late, both before the mark of 2023-03-01; order 2 changed on that day.
+    second = load(landed((1, 11, "2023-01-01"), (2, 21, "2023-03-01"), (4, 40, "2023-02-01"), (5, 50, "2023-04-01")))
+    assert orders(second) == [(1, 10, "2023-01-01"), (2, 21, "2023-03-01"), (5, 50, "2023-04-01")]
+    # Had the mark not moved on, order 6 would be read.
+    third = load(landed((6, 60, "2023-03-15"), (7, 70, "2023-04-01")))
+    assert orders(third) == [*orders(second), (7, 70, "2023-04-01")]
