@@ -81,6 +81,16 @@ def test_planted_passages_are_found_and_cut(spark):
     assert all(r["text"] == before[r["doc_id"]] for r in cut.collect() if (r["doc_id"] or 0) < 12 and r["doc_id"] is not None)
 
 
+def test_a_passage_cut_from_later_copies_stays_in_the_first(spark):
+    rnd = random.Random(7)
+    q, p = words(rnd, 60), words(rnd, 40)
+    texts = [" ".join(words(rnd, 90) + part + words(rnd, 90)) for part in (q, q + p, q + p)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3, "doc_id")
+    left = [r["text"] for r in passages.without_repeats(docs).orderBy("doc_id").collect()]
+    assert [" ".join(q) in t for t in left] == [True, False, False]
+    assert [" ".join(p) in t for t in left] == [False, True, False]
+
+
 def test_embedding_groups_match_all_pairs(spark):
     rng = np.random.default_rng(3)
     base = rng.normal(size=(60, 16))
