@@ -91,6 +91,15 @@ def test_a_passage_cut_from_later_copies_stays_in_the_first(spark):
     assert [" ".join(p) in t for t in left] == [False, True, False]
 
 
+def test_every_exact_copy_among_variants_is_found(spark):
+    rnd = random.Random(9)
+    base = words(rnd, 60)
+    variants = [[w if i % 6 else words(rnd, 1)[0] for i, w in enumerate(base)] for _ in range(60)]
+    texts = [" ".join(words(rnd, 40) + variants[i % 60] + words(rnd, 40)) for i in range(120)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    assert set(range(60, 120)) <= {r["doc_id"] for r in passages.repeated_passages(docs).collect()}
+
+
 def test_embedding_groups_match_all_pairs(spark):
     rng = np.random.default_rng(3)
     base = rng.normal(size=(60, 16))
