@@ -91,6 +91,25 @@ def test_a_passage_cut_from_later_copies_stays_in_the_first(spark):
     assert [" ".join(p) in t for t in left] == [False, True, False]
 
 
+def test_only_passages_that_go_on_in_one_document_are_cut(spark):
+    rnd = random.Random(8)
+    lines = [words(rnd, 30) for _ in range(40)]
+    picks = [rnd.sample(range(40), 8) for _ in range(60)]
+    texts = [[w for i in pick for w in lines[i]] for pick in picks]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    seen, want = set(), {}
+    for i, t in enumerate(texts):
+        runs = [tuple(t[a:a + 50]) for a in range(len(t) - 49)]
+        want[i] = {a + k for a, r in enumerate(runs) if r in seen for k in range(50)}
+        seen.update(runs)
+    got = {i: set() for i in want}
+    for r in passages.repeated_passages(docs).collect():
+        run = set(range(r["first_word"], r["first_word"] + r["n_words"]))
+        assert len(run - want[r["doc_id"]]) <= 4  # a paragraph may end in a word that differs
+        got[r["doc_id"]] |= run
+    assert any(want.values()) and all(want[i] <= got[i] for i in want)
+
+
 def test_every_exact_copy_among_variants_is_found(spark):
     rnd = random.Random(9)
     base = words(rnd, 60)
