@@ -44,3 +44,11 @@ def test_replies_follow_their_quotes(spark):
         1: (1, 0, None, "Shall we meet?\nAt noon."), 2: (1, 1, 1, "Yes!"), 3: (1, 1, 1, "Too early."), 4: (1, 2, 2, "Good."),
         5: (5, 0, None, "Hm."), 6: (6, 0, None, ""), 7: (7, 0, None, "At noon.")}
     assert quotations.link_quotations(frame.where("false")).count() == 0
+
+
+def test_recurring_short_replies_link_to_the_message_quoted(spark):
+    # Made-up messages: 2 and 4 both say "Yes."; 5 answers 4, and 6 answers 2 later on.
+    messages = [(1, "Tea?"), (2, "Yes.\n> Tea?"), (3, "Cake?"), (4, "Yes.\n> Cake?"), (5, "Fine.\n> Yes."), (6, "Green?\n> Yes.\n> > Tea?")]
+    frame = spark.createDataFrame([(i, i, t) for i, t in messages], "message_id long, sent int, text string")
+    got = {r["message_id"]: (r["reply_to"], r["depth"]) for r in quotations.link_quotations(frame).collect()}
+    assert got == {1: (None, 0), 2: (1, 1), 3: (None, 0), 4: (3, 1), 5: (4, 2), 6: (2, 2)}
