@@ -113,10 +113,18 @@ def test_only_passages_that_go_on_in_one_document_are_cut(spark):
 def test_every_exact_copy_among_variants_is_found(spark):
     rnd = random.Random(9)
     base = words(rnd, 60)
-    variants = [[w if i % 6 else words(rnd, 1)[0] for i, w in enumerate(base)] for _ in range(60)]
+    keys = lambda passage: [x.tolist() for x in passages.band_keys(passages.word_hashes(" ".join(passage).encode()))]
+    variants = []
+    for _ in range(60):  # other words wherever the band values stay the same
+        variant = base
+        for i in range(60):
+            other = variant[:i] + words(rnd, 1) + variant[i + 1:]
+            variant = other if keys(other) == keys(base) else variant
+        variants.append(variant)
     texts = [" ".join(words(rnd, 40) + variants[i % 60] + words(rnd, 40)) for i in range(120)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
-    assert set(range(60, 120)) <= {r["doc_id"] for r in passages.repeated_passages(docs).collect()}
+    found = {r["doc_id"]: r["n_words"] for r in passages.repeated_passages(docs).collect()}
+    assert all(found.get(i, 0) >= 60 for i in range(60, 120))
 
 
 def test_embedding_groups_match_all_pairs(spark):
