@@ -6,7 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from salesmart.llm import language_id, mixing, toxicity, url_filter
+from salesmart.llm import language_id, mixing, passage_quality, toxicity, url_filter
 from tests.llm.rows import odd_documents, words
 
 
@@ -101,3 +101,37 @@ def test_mix_of_odd_rows(spark):
     mixed = mixing.mixed_documents(odd)
     assert mixed.columns == odd.columns and mixed.count() > 0
     assert mixing.mixed_documents(odd.where("false")).count() == 0
+
+
+def test_quality_is_learned_from_spoiled_passages(spark):
+    rnd = random.Random(6)
+    rows = []
+    for i in range(900):
+        text = words(rnd, rnd.randint(30, 200))
+        if i % 3 == 0:  # one stretch of made-up debris among sound text
+            at = rnd.randrange(len(text))
+            text[at:at] = [w.upper() + "!!" for w in words(rnd, 30)]
+        rows.append((i, " ".join(text), int(i % 3 != 0)))
+    frame = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    model = passage_quality.fit_quality(frame.select("doc_id", "text"), frame.where("doc_id < 700").select("doc_id", "quality"))
+    got = frame.where("doc_id >= 700").select("quality", passage_quality.quality_score("text", model).alias("s")).collect()
+    assert sum((r["s"] >= 0.5) == r["quality"] for r in got) >= 0.95 * len(got)
+    odd = odd_documents(spark)
+    scores = [r[0] for r in odd.select(passage_quality.quality_score("text", model)).collect()]
+    assert len(scores) == odd.count() and all(0 <= s <= 1 for s in scores)
+
+
+def test_passages_of_a_long_text_are_read_in_blocks(monkeypatch):
+    rnd = random.Random(7)
+    text = " ".join(words(rnd, 3000)).encode()
+    bags = [passage_quality.passage_counts(t) for t in (text, text.upper())]
+    model = passage_quality.fit_bags(bags, [1, 0], epochs=3)
+    whole = passage_quality.score_text(model, text)
+    monkeypatch.setattr(passage_quality, "_BLOCK", 5)
+    assert abs(passage_quality.score_text(model, text) - whole) < 1e-3
+
+
+def test_without_labels_every_text_is_good(spark):
+    odd = odd_documents(spark)
+    model = passage_quality.fit_quality(odd, spark.createDataFrame([], "doc_id long, quality int"))
+    assert {r[0] for r in odd.select(passage_quality.quality_score("text", model)).collect()} == {1.0}
