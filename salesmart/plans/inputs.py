@@ -2,9 +2,10 @@
 
 Reports read one landed run (the latest succeeded one unless told otherwise),
 keep identical rows once and drop every key that the run carries with several
-different rows.  Each clean copy is stored once per job: every step that needs
-it reads the stored table, and a join between stored tables can split a hot key.
-Order dates are parsed on reading.
+different rows.  A run is cleaned once: the first report that needs it stores the
+clean tables in the lake, and every later job reads those, with only the columns it
+needs.  The stored tables belong to the state of the landed files, so a replaced file
+leads to new ones.  Order dates are parsed once, too.
 """
 
 from __future__ import annotations
@@ -16,10 +17,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.functions.dates import parse_order_date
+from salesmart.operators.concurrent import run_concurrently
 from salesmart.operators.snapshot import clean_copy
-from salesmart.schemas import CUSTOMERS, ORDERS, PRODUCTS, SALES, TableSpec
-from salesmart.session import materialize
-from salesmart.sources.landed import landed_run, latest_succeeded_run
+from salesmart.schemas import ALL_TABLES, CUSTOMERS, ORDERS, PRODUCTS, SALES, TableSpec
+from salesmart.session import lake_for
+from salesmart.sources.landed import landed_run, latest_succeeded_run, table_path
+from salesmart.sources.tables import files_state, written_once
+
+PARSED_DATE = "_order_day"
+
+
+def clean_run(spark: SparkSession, data_dir: str, run_id: int) -> dict[str, DataFrame]:
+    """The stored clean copy of every table of one landed run, by landed name; written if it does not exist yet."""
+    state = files_state(spark, [table_path(data_dir, spec.landed) for spec in ALL_TABLES])
+    root = f"{lake_for(spark, data_dir)}/clean/run={run_id}/{state}"
+
+    def clean(spec: TableSpec) -> DataFrame:
+        rows = clean_copy(landed_run(spark, data_dir, spec, run_id), spec.key)
+        return rows.withColumn(PARSED_DATE, parse_order_date("OrderDate")) if spec is ORDERS else rows
+
+    def stored(spec: TableSpec) -> DataFrame:
+        return written_once(spark, f"{root}/{spec.landed}", lambda: clean(spec))
+
+    return dict(zip((spec.landed for spec in ALL_TABLES), run_concurrently([lambda s=spec: stored(s) for spec in ALL_TABLES])))
 
 
 @dataclass
@@ -30,29 +50,30 @@ class LatestCopy:
     data_dir: str
     run_id: int
 
-    def _clean(self, spec: TableSpec) -> DataFrame:
-        return materialize(clean_copy(landed_run(self.spark, self.data_dir, spec, self.run_id), spec.key), spec.landed)
-
     @cached_property
+    def _tables(self) -> dict[str, DataFrame]:
+        return clean_run(self.spark, self.data_dir, self.run_id)
+
+    @property
     def lines(self) -> DataFrame:
-        return self._clean(SALES)
+        return self._tables[SALES.landed]
 
-    @cached_property
+    @property
     def orders_raw(self) -> DataFrame:
-        return self._clean(ORDERS)
+        return self._tables[ORDERS.landed].drop(PARSED_DATE)
 
-    @cached_property
+    @property
     def orders(self) -> DataFrame:
         """Orders with ``OrderDate`` parsed to DATE."""
-        return self.orders_raw.withColumn("OrderDate", parse_order_date("OrderDate"))
+        return self._tables[ORDERS.landed].withColumn("OrderDate", F.col(PARSED_DATE)).drop(PARSED_DATE)
 
-    @cached_property
+    @property
     def customers(self) -> DataFrame:
-        return self._clean(CUSTOMERS)
+        return self._tables[CUSTOMERS.landed]
 
-    @cached_property
+    @property
     def products(self) -> DataFrame:
-        return self._clean(PRODUCTS)
+        return self._tables[PRODUCTS.landed]
 
 
 def latest_copy(spark: SparkSession, data_dir: str, run_id: int | None = None) -> LatestCopy:

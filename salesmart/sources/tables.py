@@ -13,6 +13,7 @@ from __future__ import annotations
 import re
 import time
 import uuid
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -83,9 +84,28 @@ def publish(spark: SparkSession, df: DataFrame, name: str, root: str, keep_list:
     return spark.table(ident)
 
 
-def create_table(df: DataFrame, path: str) -> None:
-    """First load: write a new table, failing if one already exists there."""
-    df.write.mode("errorifexists").parquet(path)
+def files_state(spark: SparkSession, paths: Sequence[str]) -> str:
+    """A short text that changes whenever a file under ``paths`` is added, removed or replaced.
+
+    Spark lists the files (with tasks, where there are many) and reads none of them.
+    """
+    files = spark.read.format("binaryFile").load(list(paths))
+    row = files.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("path", "modificationTime", "length"))).first()
+    return f"{row[0]}-{(row[1] or 0) & 0xFFFFFFFFFFFFFFFF:016x}"
+
+
+def written_version(spark: SparkSession, root: str) -> str | None:
+    """The first completely written folder under ``root``; what a stopped job left behind does not count."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(f"{root}/*/_SUCCESS")
+    found = where.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(where) or []
+    return min((f.getPath().getParent().toString() for f in found), default=None)
+
+
+def written_once(spark: SparkSession, root: str, rows: Callable[[], DataFrame]) -> DataFrame:
+    """The table at ``root``, computed and written only if no earlier job has done so."""
+    if written_version(spark, root) is None:
+        rows().write.parquet(new_version_path(root))
+    return spark.read.parquet(written_version(spark, root))
 
 
 def widened_schema(old: T.StructType, new: T.StructType) -> T.StructType:
