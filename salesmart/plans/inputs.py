@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.dates import parse_order_date
 from salesmart.operators.concurrent import run_concurrently
-from salesmart.operators.snapshot import clean_copy
+from salesmart.operators.snapshot import clean_copy, keyed_snapshot
 from salesmart.schemas import ALL_TABLES, CUSTOMERS, ORDERS, PRODUCTS, SALES, TableSpec
 from salesmart.session import lake_for
 from salesmart.sources.landed import landed_run, latest_succeeded_run, table_path
@@ -75,6 +75,11 @@ class LatestCopy:
     def products(self) -> DataFrame:
         return self._tables[PRODUCTS.landed]
 
+    def clashing_keys(self, name: str) -> DataFrame:
+        """Keys left out of ``lines``, ``orders``, ``customers`` or ``products`` because the run has several rows for them."""
+        spec = {"lines": SALES, "orders": ORDERS, "customers": CUSTOMERS, "products": PRODUCTS}[name]
+        return keyed_snapshot(landed_run(self.spark, self.data_dir, spec, self.run_id), spec.key).conflict_keys
+
 
 def latest_copy(spark: SparkSession, data_dir: str, run_id: int | None = None) -> LatestCopy:
     """Clean copies of the given run, by default the latest succeeded one."""
