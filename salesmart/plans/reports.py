@@ -31,11 +31,15 @@ def run_audit_time(spark: SparkSession, data_dir: str, run_id: int):
 # ---------------------------------------------------------------- composable cores
 
 def top_sold_products_report(lines: DataFrame, orders: DataFrame, products: DataFrame,
-                             stamp) -> DataFrame:
-    """Per order month, the product name(s) with the most sale lines (ties kept)."""
+                             stamp, counted: str | None = None) -> DataFrame:
+    """Per order month, the product name(s) with the most sale lines (ties kept).
+
+    With ``counted``, only lines on which that column is not NULL count.
+    """
+    counted = F.lit(1) if counted is None else F.col(counted)
     per_product = (lines.join(orders.select("OrderId", month_year_label("OrderDate").alias("Order_MonthYear")),
                               "OrderId")
-                   .groupBy("Order_MonthYear", "ProductId").agg(F.count(F.lit(1)).alias("n")))
+                   .groupBy("Order_MonthYear", "ProductId").agg(F.count(counted).alias("n")))
     per_name = (per_product.join(products.select("ProductId", "Name"), "ProductId")
                 .groupBy("Order_MonthYear", "Name").agg(F.sum("n").alias("total_sales")))
     top = top_per_group(per_name, ["Order_MonthYear"], [F.col("total_sales").desc()])

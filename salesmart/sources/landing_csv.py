@@ -75,6 +75,25 @@ def bronze_scan(lines: DataFrame, spec: TableSpec) -> DataFrame:
     return recs.select("file", "line_no", *cols)
 
 
+def bronze_view_sql(landing: str, spec: TableSpec) -> str:
+    """The rows of :func:`bronze_scan` over the table ``landing`` as a statement, for a view that the catalog keeps."""
+    def value(i: int) -> str:
+        raw = f"get(raw, {i})"
+        quoted = f"regexp_replace(regexp_extract({raw}, r'{QUOTED_BODY}', 1), r'\\\\(.)', '$1')"
+        return f"CASE WHEN startswith({raw}, '\"') THEN {quoted} WHEN {raw} <> '' THEN {raw} END"
+
+    def column(i: int, f: T.StructField) -> str:
+        if isinstance(f.dataType, T.LongType):
+            return f"CASE WHEN {value(i)} RLIKE r'{INTEGER_TEXT}' THEN try_cast({value(i)} AS BIGINT) END AS {f.name}"
+        if isinstance(f.dataType, T.BooleanType):
+            return f"CASE lower({value(i)}) WHEN 'true' THEN true WHEN 'false' THEN false END AS {f.name}"
+        return f"{value(i)} AS {f.name}"
+
+    columns = ", ".join(column(i, f) for i, f in enumerate(spec.schema.fields))
+    return (f"SELECT {columns} FROM (SELECT regexp_extract_all(concat(',', line), r'{FIELD_PATTERN}', 1) AS raw FROM {landing} "
+            f"WHERE startswith(file, '{spec.folder}/') AND line_no > 1)")
+
+
 def malformed_records(lines: DataFrame) -> DataFrame:
     """Records that do not fit their folder's schema, with the first reason that applies."""
     out = None
@@ -113,5 +132,5 @@ def declare_bronze(spark: SparkSession, landing_table: str, spec: TableSpec, dat
     return view
 
 
-__all__ = ["BY_FOLDER", "bronze_scan", "declare_bronze", "declare_landing", "malformed_records", "records",
+__all__ = ["BY_FOLDER", "bronze_scan", "bronze_view_sql", "declare_bronze", "declare_landing", "malformed_records", "records",
            "split_fields", "field_value", "typed"]
