@@ -15,6 +15,7 @@ overwrites the folder it reads, and each applied run cuts the lineage.
 from __future__ import annotations
 
 import threading
+import time
 import uuid
 from collections.abc import Sequence
 
@@ -37,6 +38,7 @@ LOG_SCHEMA = T.StructType([
     T.StructField("inserted", T.LongType()), T.StructField("updated", T.LongType()),
     T.StructField("unchanged", T.LongType()), T.StructField("untouched", T.LongType()),
     T.StructField("set_aside", T.LongType()), T.StructField("quarantine", T.StringType()),
+    T.StructField("logged_ms", T.LongType()),
 ])
 
 ACTIONS = ("inserted", "updated", "unchanged", "untouched")
@@ -58,12 +60,16 @@ class SilverStore:
         return f"{self.root}/_load_log/{spec.landed}"
 
     def applied(self, spec: TableSpec) -> list[dict]:
-        """Applied runs of one table, in run order; one row per run, so small by nature."""
+        """Applied runs of one table, in run order; one row per run, so small by nature.
+
+        A run that was logged again, because its folders were replaced, counts with its newest entry.
+        """
         with self._lock:
             if spec.landed not in self._cache:
                 path = self.log_path(spec)
                 rows = self.spark.read.schema(LOG_SCHEMA).parquet(path).collect() if folder_exists(self.spark, path) else []
-                self._cache[spec.landed] = sorted((r.asDict() for r in rows), key=lambda r: r["run_id"])
+                entries = sorted((r.asDict() for r in rows), key=lambda r: (r["run_id"], r["logged_ms"] or 0))
+                self._cache[spec.landed] = list({r["run_id"]: r for r in entries}.values())
             return list(self._cache[spec.landed])
 
     def log(self) -> list[dict]:
@@ -91,11 +97,12 @@ class SilverStore:
 
     def record(self, spec: TableSpec, entry: dict) -> None:
         """Append the log row of an applied run; written after the version it names."""
+        entry = {**entry, "logged_ms": int(time.time() * 1000)}
         row = tuple(entry[f.name] for f in LOG_SCHEMA.fields)
         self.spark.createDataFrame([row], LOG_SCHEMA).write.mode("append").parquet(self.log_path(spec))
         with self._lock:
-            self._cache.setdefault(spec.landed, []).append(entry)
-            self._cache[spec.landed].sort(key=lambda r: r["run_id"])
+            others = [r for r in self._cache.get(spec.landed, []) if r["run_id"] != entry["run_id"]]
+            self._cache[spec.landed] = sorted([*others, entry], key=lambda r: r["run_id"])
 
     def quarantine_path(self, spec: TableSpec, run_id: int, attempt: str) -> str:
         return f"{self.root}/_quarantine/{spec.landed}/run={run_id}-{attempt}"

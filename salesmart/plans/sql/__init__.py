@@ -27,7 +27,11 @@ def names() -> list[str]:
 
 
 def load(name: str) -> str:
-    body = (HERE / f"{SAME_AS.get(name, name)}.sql").read_text()
+    return completed((HERE / f"{SAME_AS.get(name, name)}.sql").read_text())
+
+
+def completed(body: str) -> str:
+    """A statement with the common table expressions that its first line asks for."""
     if body.lstrip().startswith(PREFIX_MARK):
         prefix = (HERE / "latest_copy.sql").read_text().strip()
         return f"WITH {prefix}\nSELECT * FROM (\n{body}\n) AS q"

@@ -94,18 +94,25 @@ def files_state(spark: SparkSession, paths: Sequence[str]) -> str:
     return f"{row[0]}-{(row[1] or 0) & 0xFFFFFFFFFFFFFFFF:016x}"
 
 
-def written_version(spark: SparkSession, root: str) -> str | None:
-    """The first completely written folder under ``root``; what a stopped job left behind does not count."""
-    where = spark._jvm.org.apache.hadoop.fs.Path(f"{root}/*/_SUCCESS")
-    found = where.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(where) or []
-    return min((f.getPath().getParent().toString() for f in found), default=None)
+def stored_tables(spark: SparkSession, roots: str) -> list[tuple[str, str]]:
+    """The tables whose root folder matches the pattern ``roots``, each with its newest completely written folder.
+
+    What a stopped job left behind does not count.
+    """
+    where = spark._jvm.org.apache.hadoop.fs.Path(f"{roots}/*/_SUCCESS")
+    newest: dict[str, str] = {}
+    for found in where.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(where) or []:
+        folder = found.getPath().getParent()
+        root = folder.getParent().toString()
+        newest[root] = max(newest.get(root, ""), folder.toString())
+    return sorted(newest.items())
 
 
 def written_once(spark: SparkSession, root: str, rows: Callable[[], DataFrame]) -> DataFrame:
     """The table at ``root``, computed and written only if no earlier job has done so."""
-    if written_version(spark, root) is None:
+    if not stored_tables(spark, root):
         rows().write.parquet(new_version_path(root))
-    return spark.read.parquet(written_version(spark, root))
+    return spark.read.parquet(stored_tables(spark, root)[0][1])
 
 
 def widened_schema(old: T.StructType, new: T.StructType) -> T.StructType:
