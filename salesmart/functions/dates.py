@@ -40,14 +40,3 @@ def month_year_label(date: Column | str) -> Column:
 def month_start(date: Column | str) -> Column:
     c = F.col(date) if isinstance(date, str) else date
     return F.trunc(c, "month")
-
-
-def audit_time(started_at: Column | str) -> Column:
-    """Audit instant of a load run: its start shifted to India wall-clock (+05:30)."""
-    c = F.col(started_at) if isinstance(started_at, str) else started_at
-    return c + F.expr("INTERVAL 5 HOURS 30 MINUTES")
-
-
-def audit_text(ts: Column | str) -> Column:
-    c = F.col(ts) if isinstance(ts, str) else ts
-    return F.date_format(c, "yyyy-MM-dd HH:mm:ss")

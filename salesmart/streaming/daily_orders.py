@@ -84,7 +84,7 @@ class DailyOrderState:
 def stream_daily_orders(spark: SparkSession, data_dir: str, root: str, delay_days: int = 30) -> DailyOrderState:
     """Consume every landed order run not yet processed into the state at ``root``."""
     state = DailyOrderState(spark, f"{root}/state", delay_days)
-    handler = run_batches(spark, data_dir, state.applied, state.apply)
+    handler = run_batches(spark, data_dir, ORDERS, state.applied, state.apply)
     run_to_end(spark, data_dir, ORDERS, handler, f"{root}/_checkpoint")
     return state
 

@@ -6,6 +6,9 @@ applies its runs one at a time in ``run_id`` order, skips runs whose load
 failed, and skips runs an earlier attempt already applied, as recorded in the
 job's own log.  Together with the stream checkpoint this applies every run
 exactly once, however often the job stops and restarts.
+
+A batch only tells which runs are there.  The rows of a run are taken from the landed
+table once the run has succeeded, so files that streamed in before count as well.
 """
 
 from __future__ import annotations
@@ -13,11 +16,10 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from salesmart.schemas import TableSpec
 from salesmart.session import is_folder
-from salesmart.sources.landed import run_log
+from salesmart.sources.landed import landed_run, run_log
 
 
 def landed_stream(spark: SparkSession, data_dir: str, spec: TableSpec, max_files: int | None = None) -> DataFrame:
@@ -31,7 +33,7 @@ def landed_stream(spark: SparkSession, data_dir: str, spec: TableSpec, max_files
     return reader.parquet(path)
 
 
-def run_batches(spark: SparkSession, data_dir: str, applied: Callable[[], set[int]],
+def run_batches(spark: SparkSession, data_dir: str, spec: TableSpec, applied: Callable[[], set[int]],
                 apply: Callable[[dict, DataFrame], None]) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` handler that applies each succeeded, unapplied run of a batch in order."""
     log = {r["run_id"]: r for r in run_log(spark, data_dir)}
@@ -43,7 +45,7 @@ def run_batches(spark: SparkSession, data_dir: str, applied: Callable[[], set[in
             run = log.get(rid)
             if run is None or run["status"] != "succeeded" or rid in done:
                 continue
-            apply(run, batch.where(F.col("run_id") == F.lit(rid)).drop("run_id"))
+            apply(run, landed_run(spark, data_dir, spec, rid))
 
     return handle
 

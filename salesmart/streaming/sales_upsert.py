@@ -25,7 +25,7 @@ def stream_sales_upsert(spark: SparkSession, data_dir: str, root: str) -> Silver
     def apply(run: dict, rows: DataFrame) -> None:
         apply_run(store, data_dir, SALES, run, rows=rows)
 
-    run_to_end(spark, data_dir, SALES, run_batches(spark, data_dir, applied, apply), f"{root}/_checkpoint")
+    run_to_end(spark, data_dir, SALES, run_batches(spark, data_dir, SALES, applied, apply), f"{root}/_checkpoint")
     return store
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -88,3 +90,18 @@ def test_top_sold_products_plan_uses_group_limit(copy):
     df = reports.top_sold_products_report(lines, orders, products, F.current_timestamp())
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan
+
+
+def test_stored_reports_are_returned_in_order(spark, odd):
+    """Newest month first, best seller first; ids ascending; names and years ascending; highest count first."""
+    def month(text):
+        return -1 if text is None else dt.datetime.strptime(text, "%b-%Y").toordinal()
+
+    best = [(-month(r["Order_MonthYear"]), -r["total_sales"], r["Name"]) for r in reports.top_sold_products(spark, odd).collect()]
+    assert [b[:2] for b in best] == sorted(b[:2] for b in best)
+    ids = [r["CustomerId"] for r in reports.customer_lifetime_value(spark, odd).collect()]
+    assert ids == sorted(ids)
+    names = [((r["Name"] is not None, (r["Name"] or "").encode()), (r["Order_Year"] is not None, r["Order_Year"] or 0)) for r in reports.yearly_revenue(spark, odd).collect()]
+    assert names == sorted(names)
+    counts = [(-r["customer_count"], r["ProductId"]) for r in reports.product_customer_count(spark, odd).collect()]
+    assert counts == sorted(counts) and len(counts) > 1

@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from salesmart.plans.sql import load
+from salesmart.schemas import SALES
 from salesmart.session import LAKE_CONF
 from salesmart.streaming import daily_orders, monthly_line_counts
 from tests.oracle import assert_same_rows
@@ -39,3 +40,19 @@ def test_daily_orders_state_keeps_late_events_aside(spark, odd, tmp_path):
     for r in late.collect():
         mark = [e["watermark"] for e in log if e["run_id"] == r["run_id"]][0]
         assert r["event_time"] < mark
+
+
+def test_files_streamed_before_their_run_succeeded_count(spark, odd, tmp_path):
+    from pyspark.sql import functions as F
+    from salesmart.plans.silver import silver_sales
+    from salesmart.streaming.sales_upsert import stream_sales_upsert
+    data = str(tmp_path / "data")
+    lines, runs = (spark.read.parquet(f"{odd}/{name}.parquet") for name in ("order_lines", "load_runs"))
+    early = (F.col("run_id") < 4) | (F.xxhash64("SaleId") % 2 == 0)
+    lines.where(early).write.parquet(f"{data}/order_lines.parquet")
+    runs.where("run_id < 4").write.parquet(f"{data}/load_runs.parquet")
+    stream_sales_upsert(spark, data, str(tmp_path / "stream"))
+    lines.where(~early | early.isNull()).write.mode("append").parquet(f"{data}/order_lines.parquet")
+    runs.where("run_id = 4").write.mode("append").parquet(f"{data}/load_runs.parquet")
+    store = stream_sales_upsert(spark, data, str(tmp_path / "stream"))
+    assert rows(store.table(SALES)) == rows(silver_sales(spark, odd))
