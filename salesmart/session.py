@@ -12,8 +12,9 @@ LAKE_CONF = "salesmart.lake.dir"
 
 # Settings every job relies on: UTC session clock (audit stamps are UTC instants
 # shifted by a fixed offset), adaptive execution for runtime join choice and skew
-# splitting, and Arrow for the few Python steps, in batches small enough that rows
-# with long texts do not fill the memory of a worker.
+# splitting, Arrow for the few Python steps, in batches small enough that rows with
+# long texts do not fill the memory of a worker, and no shuffle files kept after the
+# action that wrote them, so that jobs of many steps need the disk of one.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -21,8 +22,12 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20),
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
 }
 
+# Row groups of stored steps: a task that writes long texts holds one of them in memory.
+STAGE_ROW_GROUP = 16 << 20
+
 
 def build_session(master: str | None = None, app_name: str = "salesmart",
                   shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
@@ -122,5 +127,5 @@ def materialize(df, label: str = "stage"):
     """
     spark = df.sparkSession
     path = f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
-    df.write.parquet(path)
+    df.write.option("parquet.block.size", str(STAGE_ROW_GROUP)).parquet(path)
     return spark.read.parquet(path)
