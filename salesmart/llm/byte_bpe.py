@@ -27,6 +27,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesmart.llm.arrow_text import return_memory
 from salesmart.session import spark_job
 
 #: How the tokenizer cuts a text into pieces that are encoded separately.
@@ -34,15 +35,16 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
 TEXT_BYTES = 2 << 20
 TOKENS = 1 << 18
-BLOCK_PIECES = 20_000
+BLOCK_BYTES = 200_000
 MOST_STRETCHES = 300_000
-LONG_PIECE = 256
+LONG_PART = 256
 #: A space before more white space (as either of the two pattern engines sees it) or at the end.
 ODD_SPACE = r" (?:[\x{09}-\x{0D}\x{1C}-\x{20}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]|\z)"
 
-# Pieces as token lists.  Each round spells out their positions, finds each piece's best pair and contracts it.
+# Pieces as token lists.  Each round spells out their positions, finds each piece's best pair and contracts it; only
+# the newest list of a piece is kept.
 CONTRACT = """
-WITH RECURSIVE step(piece, toks) AS (
+WITH RECURSIVE step(piece, toks) USING KEY (piece) AS (
   SELECT piece, list(tok ORDER BY pos) FROM start GROUP BY piece
   UNION ALL
   SELECT piece, toks[:hit - 1] || [merged] || toks[hit + 2:] FROM (
@@ -50,7 +52,7 @@ WITH RECURSIVE step(piece, toks) AS (
       SELECT piece, min((merged::BIGINT << 20) | pos) AS best FROM (
         SELECT piece, unnest(range(1, len(toks))) AS pos, unnest(toks[:-2]) AS l, unnest(toks[2:]) AS r FROM step)
       JOIN merges ON pair = (l::BIGINT << 17) | r GROUP BY piece) USING (piece)))
-SELECT piece, arg_min(toks, len(toks)) AS toks FROM step GROUP BY piece ORDER BY piece"""
+SELECT piece, toks FROM step ORDER BY piece"""
 
 # One round over a very long piece.  All pairs of the lowest rank contract at once, every other one where they
 # overlap, unless the merged token could itself take part in a merge of lower rank; then only the leftmost does.
@@ -143,6 +145,11 @@ class PieceEncoder:
     def __init__(self, vocabulary: list[bytes]) -> None:
         self.rank = {token: i for i, token in enumerate(vocabulary)}
         self.of_byte = np.array([self.rank[bytes([i])] for i in range(256)], dtype=np.int32)
+        self.neighbours = np.zeros((256, 256), dtype=bool)
+        together = np.frombuffer(b"".join(vocabulary), dtype=np.uint8)
+        inside = np.ones(len(together), dtype=bool)
+        inside[np.cumsum(np.fromiter(map(len, vocabulary), dtype=np.int64)) - 1] = False  # a token's last byte
+        self.neighbours[together[:-1][inside[:-1]], together[1:][inside[:-1]]] = True
         self.db = _connect(merges=merge_table(vocabulary))
         self.pattern = regex.compile(SPLIT_PATTERN)
         self._forget()
@@ -151,27 +158,42 @@ class PieceEncoder:
         self.pieces, self.piece_tokens = _Numbers(), RaggedInts()
         self.stretches, self.stretch_tokens = _Numbers(), RaggedInts()
 
-    def _contract(self, numbers: list[int], pieces: list[bytes]) -> None:
-        """Find and store the tokens of short pieces."""
+    def _contract(self, numbers: np.ndarray, pieces: list[bytes]) -> None:
+        """Find and store the tokens of pieces.
+
+        No merge crosses two neighbouring bytes that stand side by side in no token, so a piece is cut
+        there and its parts are contracted by themselves: long words without spaces fall apart.
+        """
         sizes = np.fromiter(map(len, pieces), dtype=np.int64)
-        self.db.register("start", pa.table({
-            "piece": np.repeat(np.arange(len(pieces), dtype=np.int32), sizes),
-            "pos": np.arange(sizes.sum(), dtype=np.int32),
-            "tok": self.of_byte[np.frombuffer(b"".join(pieces), dtype=np.uint8)]}))
+        bytes_ = np.frombuffer(b"".join(pieces), dtype=np.uint8)
+        firsts = np.cumsum(sizes) - sizes
+        cut = np.append(True, ~self.neighbours[bytes_[:-1], bytes_[1:]])
+        cut[firsts] = True
+        part, starts = np.cumsum(cut, dtype=np.int32) - np.int32(1), np.flatnonzero(cut)
+        lengths = np.diff(np.append(starts, len(bytes_)))
+        tokens = self.of_byte[bytes_]
+        long = np.flatnonzero(lengths > LONG_PART)
+        short = ~np.isin(part, long) if len(long) else slice(None)
+        self.db.register("start", pa.table({"piece": part[short], "pos": np.arange(len(part), dtype=np.int32)[short], "tok": tokens[short]}))
         toks = self.db.sql(CONTRACT).to_arrow_table()["toks"].combine_chunks()
         toks = toks.chunk(0) if isinstance(toks, pa.ChunkedArray) else toks
-        self.piece_tokens.put(np.array(numbers), toks.flatten().to_numpy(), np.diff(toks.offsets.to_numpy()))
-
-    def _contract_long(self, number: int, piece: bytes) -> None:
-        tokens = self.of_byte[np.frombuffer(piece, dtype=np.uint8)]
+        flat, counts = toks.flatten().to_numpy(), np.diff(toks.offsets.to_numpy())
+        if len(long):
+            found = np.split(flat, np.cumsum(counts)[:-1]) if len(counts) else []
+            for i in long.tolist():  # in ascending order, so that each goes to its place
+                found.insert(i, self._contract_long(tokens[starts[i]:starts[i] + lengths[i]]))
+            flat, counts = np.concatenate(found), np.fromiter(map(len, found), dtype=np.int64)
+        self.piece_tokens.put(numbers, flat, np.add.reduceat(counts, part[firsts]))
+
+    def _contract_long(self, tokens: np.ndarray) -> np.ndarray:
+        """The tokens of one very long part, given its bytes' tokens."""
         self.db.register("start", pa.table({"pos": np.arange(len(tokens), dtype=np.int32), "tok": tokens}))
         self.db.execute("CREATE OR REPLACE TABLE long AS FROM start")
         left, before = len(tokens), len(tokens) + 1
         while left < before:
             self.db.execute(CONTRACT_LONG)
             before, left = left, self.db.execute("SELECT count(*) FROM long").fetchall()[0][0]
-        tokens = self.db.execute("SELECT tok FROM long ORDER BY pos").fetchnumpy()["tok"]
-        self.piece_tokens.put(np.array([number]), tokens, np.array([len(tokens)]))
+        return self.db.execute("SELECT tok FROM long ORDER BY pos").fetchnumpy()["tok"]
 
     def _learn(self, first: int, stretches: list[str]) -> None:
         """Find and store the tokens of new stretches, numbered from ``first`` on."""
@@ -183,12 +205,11 @@ class PieceEncoder:
         if whole:
             at, tokens = np.array(whole).T
             self.piece_tokens.put(at, tokens.astype(np.int32), np.ones(len(at), dtype=np.int64))
-        short = [x for x in new if len(x[1]) <= LONG_PIECE and x[1] not in self.rank]
-        for block in range(0, len(short), BLOCK_PIECES):
-            self._contract(*map(list, zip(*short[block:block + BLOCK_PIECES], strict=True)))
-        for n, p in new:
-            if len(p) > LONG_PIECE and p not in self.rank:
-                self._contract_long(n, p)
+        rest = [x for x in new if x[1] not in self.rank]
+        if rest:
+            at, pieces = np.array([n for n, _ in rest]), [p for _, p in rest]
+            for rows in _runs(np.fromiter(map(len, pieces), dtype=np.int64), BLOCK_BYTES):
+                self._contract(at[rows], pieces[rows])
         flat, sizes = self.piece_tokens.take(numbers)
         of = np.repeat(np.arange(len(cut)), np.fromiter(map(len, cut), dtype=np.int64))
         self.stretch_tokens.put(np.arange(first, first + len(cut)), flat,
@@ -235,7 +256,10 @@ def _runs(sizes: np.ndarray, most: int) -> Iterator[slice]:
 
 def _encode(encoder: PieceEncoder, texts: pa.Array) -> pa.Array:
     sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
-    parts = [encoder.encode(texts[rows]) for rows in _runs(sizes, TEXT_BYTES)]
+    parts = []
+    for rows in _runs(sizes, TEXT_BYTES):
+        parts.append(encoder.encode(texts[rows]))
+        return_memory()
     return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
 
 

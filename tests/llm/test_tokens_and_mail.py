@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import os
 import random
+import string
 
+import pyarrow as pa
 import tiktoken
 
 from salesmart.llm import byte_bpe, quotations
@@ -52,3 +54,13 @@ def test_recurring_short_replies_link_to_the_message_quoted(spark):
     frame = spark.createDataFrame([(i, i, t) for i, t in messages], "message_id long, sent int, text string")
     got = {r["message_id"]: (r["reply_to"], r["depth"]) for r in quotations.link_quotations(frame).collect()}
     assert got == {1: (None, 0), 2: (1, 1), 3: (None, 0), 4: (3, 1), 5: (4, 2), 6: (2, 2)}
+
+
+def test_a_long_word_of_random_letters():
+    tokenizers = os.environ["TOKENIZER_DIR"]
+    vocabulary = byte_bpe.read_vocabulary(tokenizers)
+    reference = tiktoken.Encoding("bytes", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks={t: i for i, t in enumerate(vocabulary)}, special_tokens={})
+    rnd = random.Random(9)
+    texts = ["".join(rnd.choice(string.ascii_letters) for _ in range(100_000)), "ha" * 400 + "Qz" + "no" * 300, None, "é漢" * 400]
+    ids = byte_bpe._encode(byte_bpe.PieceEncoder(vocabulary), pa.array(texts)).to_pylist()
+    assert ids == [reference.encode(t or "") for t in texts]
