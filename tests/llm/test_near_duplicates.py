@@ -146,6 +146,20 @@ def test_embedding_groups_match_all_pairs(spark):
     assert {tuple(r) for r in got} == want and len(got) == len(want)
 
 
+def test_close_pairs_are_found_in_a_dense_label(spark):
+    rng = np.random.default_rng(11)
+    unit = lambda x: x / np.linalg.norm(x, axis=-1, keepdims=True)
+    # All vectors lie at a cosine of about 0.8 to each other; every twentieth has a partner at 0.94.
+    shared = unit(rng.normal(size=64))
+    x = unit(np.sqrt(0.8) * shared + np.sqrt(0.2) * unit(rng.normal(size=(10_000, 64))))
+    away = rng.normal(size=(500, 64))
+    away = unit(away - (away * x[:500]).sum(axis=1, keepdims=True) * x[:500])
+    x = np.concatenate((x, 0.94 * x[:500] + np.sqrt(1 - 0.94**2) * away))
+    frame = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(x)], "vec_id long, embedding array<float>, label int")
+    got = {r["vec_id"]: r["component_id"] for r in embedding_passes.embedding_groups(frame).collect()}
+    assert sum(got[i] == got[10_000 + i] for i in range(500)) >= 480
+
+
 def test_block_tables_find_every_close_fingerprint(spark):
     rng = np.random.default_rng(4)
     base = rng.integers(-2**63, 2**63, 50)
