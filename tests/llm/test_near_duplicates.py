@@ -127,6 +127,32 @@ def test_every_exact_copy_among_variants_is_found(spark):
     assert all(found.get(i, 0) >= 60 for i in range(60, 120))
 
 
+def changed(rnd: random.Random, passage: list[str], n: int) -> list[str]:
+    at = set(rnd.sample(range(len(passage)), n))
+    return [words(rnd, 1)[0] if i in at else w for i, w in enumerate(passage)]
+
+
+def test_edited_copies_are_found(spark):
+    rnd = random.Random(10)
+    originals = [words(rnd, 80) for _ in range(200)]
+    letter = words(rnd, 80)
+    variants = [changed(rnd, letter, 1) for _ in range(200)]
+    first = originals + variants
+    # Copies with one changed word, copies with two, and copies of the variants of one letter with another changed word.
+    again = [changed(rnd, p, 1 + i % 2) for i, p in enumerate(originals)] + [changed(rnd, p, 1) for p in variants]
+    texts = [" ".join(words(rnd, 60) + p + words(rnd, 60)) for p in first + again]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4, "doc_id")
+    rows = passages.with_clusters(passages.repeated_passages(docs)).collect()
+    long = {r["doc_id"] for r in rows if r["n_words"] >= 50}
+    share = lambda ids: sum(i in long for i in ids) / len(ids)
+    assert min(share(range(400, 600, 2)), share(range(401, 600, 2)), share(range(600, 800))) >= 0.9
+    assert not long & set(range(200))
+    assert all(r["n_words"] <= 86 for r in rows)
+    cluster = {r["doc_id"]: r["component_id"] for r in rows}
+    assert all(cluster[i] == i - 400 for i in long if 400 <= i < 600)
+    assert sum(cluster.get(i) == 200 for i in range(600, 800)) >= 180
+
+
 def test_embedding_groups_match_all_pairs(spark):
     rng = np.random.default_rng(3)
     base = rng.normal(size=(60, 16))
