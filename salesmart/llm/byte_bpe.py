@@ -326,11 +326,13 @@ def tokenized(docs: DataFrame, vocabulary_path: str | None = None, text: str = "
     """Add ``ids``, the token ids of each whole text, and ``decoded``, the bytes they stand for.
 
     The vocabulary is read from ``vocabulary_path``, a file or its folder, or else
-    from the folder that the environment variable TOKENIZER_DIR names.
+    from the folder that the environment variable TOKENIZER_DIR names.  Columns of
+    ``docs`` with these two names are replaced.
     """
     vocabulary = read_vocabulary(vocabulary_path or os.environ["TOKENIZER_DIR"])
-    rows = docs.withColumn("_tokens", bpe_round_trip(text, vocabulary))
-    return rows.withColumns({"ids": F.col("_tokens.ids"), "decoded": F.col("_tokens.decoded")}).drop("_tokens")
+    rows = docs.select(F.struct("*").alias("row"), bpe_round_trip(text, vocabulary).alias("tokens"))
+    return rows.select(
+        *(F.col("row")[c].alias(c) for c in docs.columns if c.lower() not in ("ids", "decoded")), "tokens.ids", "tokens.decoded")
 
 
 @spark_job

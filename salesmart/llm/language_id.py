@@ -16,12 +16,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.llm.arrow_text import utf8
-from salesmart.session import spark_job
+from salesmart.session import materialize, spark_job
 
 BINS_LOG2 = 16
 ORDERS = 3
 ROWS_PER_LANGUAGE = 5_000
-MOST_LANGUAGES = 1_000
+MOST_CELLS_LOG2 = 26  # of the table of likelihoods, which every task holds
 SLICE_CHARS = 1 << 18
 
 
@@ -34,7 +34,7 @@ class LanguageModel:
     log_prior: np.ndarray
 
 
-def gram_bins(text: bytes | None) -> np.ndarray:
+def gram_bins(text: bytes | None, bins_log2: int = BINS_LOG2) -> np.ndarray:
     """Bins of all character n-grams of the lower-cased text."""
     chars = np.frombuffer((text or b"").decode("utf-8", "replace").lower().encode("utf-32-le"), dtype=np.uint32) + np.uint32(1)
     parts, h = [], np.zeros(len(chars), dtype=np.uint32)
@@ -42,35 +42,37 @@ def gram_bins(text: bytes | None) -> np.ndarray:
         if len(chars) > n:
             h = (h[:len(chars) - n] ^ chars[n:]) * np.uint32(0x9E3779B1)
             h ^= h >> np.uint32(15)
-            parts.append(h >> np.uint32(32 - BINS_LOG2))
+            parts.append(h >> np.uint32(32 - bins_log2))
             h = h[:-1]
     return np.concatenate(parts) if parts else np.empty(0, dtype=np.uint32)
 
 
 def fit_languages(docs: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc_id",
-                  rows_per_language: int = ROWS_PER_LANGUAGE) -> LanguageModel:
+                  rows_per_language: int = ROWS_PER_LANGUAGE, most_cells_log2: int = MOST_CELLS_LOG2) -> LanguageModel:
     """Learn from about ``rows_per_language`` rows of each language, picked by a hash of their key and text.
 
     The bound keeps the fit the same size on any corpus; language frequencies are
-    counted over all rows.  Rows without a text or language teach nothing.  Of more
-    than ``MOST_LANGUAGES`` languages the most frequent are learned.
+    counted over all rows.  Rows without a text or language teach nothing.  Every
+    language is learned: with over a thousand of them the n-grams share fewer bins,
+    so that the model has at most about two to the ``most_cells_log2`` likelihoods.
     """
     rows = docs.select(F.col(text).alias("text"), F.col(lang).alias("lang"), F.col(key).alias("key")).where("lang IS NOT NULL AND text IS NOT NULL")
-    counts = rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MOST_LANGUAGES)
+    counts = materialize(rows.groupBy("lang").count(), "languages")
+    bins_log2 = max(1, min(BINS_LOG2, most_cells_log2 - max(0, counts.count() - 1).bit_length()))
     draw = F.xxhash64("key", "text").bitwiseAND((1 << 30) - 1) / float(1 << 30)
-    sample = rows.join(F.broadcast(counts), "lang").where(draw * F.col("count") < rows_per_language)
+    sample = rows.join(counts, "lang").where(draw * F.col("count") < rows_per_language)
 
     def count_bins(group: pa.Table) -> pa.Table:
-        total = np.zeros(1 << BINS_LOG2, dtype=np.int64)
+        total = np.zeros(1 << bins_log2, dtype=np.int64)
         for chunk in group["text"].chunks:
             for t in utf8(chunk):
-                total += np.bincount(gram_bins(t), minlength=len(total))
+                total += np.bincount(gram_bins(t, bins_log2), minlength=len(total))
         return pa.table({"lang": [group["lang"][0].as_py()], "n": [group["count"][0].as_py()], "bins": [total.tobytes()]})
 
     found = (sample.select("lang", "text", "count").groupBy("lang")
              .applyInArrow(count_bins, "lang string, n long, bins binary").orderBy("lang").collect())
     if not found:
-        return LanguageModel([], np.zeros((1 << BINS_LOG2, 0), dtype=np.float32), np.zeros(0))
+        return LanguageModel([], np.zeros((1 << bins_log2, 0), dtype=np.float32), np.zeros(0))
     bins = np.stack([np.frombuffer(r["bins"], dtype=np.int64) for r in found], axis=1) + 0.5
     n = np.array([r["n"] for r in found], dtype=float)
     return LanguageModel([r["lang"] for r in found], np.log(bins / bins.sum(axis=0)).astype(np.float32), np.log(n / n.sum()))
@@ -83,11 +85,13 @@ def predict_language(text: Column | str, model: LanguageModel) -> Column:
     text under a model that learned no language.
     """
 
+    bins_log2 = len(model.log_likelihood).bit_length() - 1
+
     @F.arrow_udf("struct<lang: string, score: double>")
     def predict(texts: pa.Array) -> pa.Array:
         langs, scores = [], []
         for t in utf8(texts):
-            bins, total = gram_bins(t), model.log_prior.copy()
+            bins, total = gram_bins(t, bins_log2), model.log_prior.copy()
             for i in range(0, len(bins), SLICE_CHARS):
                 total += np.take(model.log_likelihood, bins[i:i + SLICE_CHARS], axis=0).sum(axis=0, dtype=np.float64)
             best = int(total.argmax())

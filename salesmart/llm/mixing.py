@@ -126,7 +126,11 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
-    """The documents of the mix, each repeated as often as the mix takes it."""
-    names = docs.columns
-    rows = with_copies(docs, mixing_plan(docs)).where("_copies > 0")
-    return rows.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*(docs[c] for c in names))
+    """The documents of the mix, each repeated as often as the mix takes it.
+
+    Rows that repeat a key and text share one random number, so the mix takes all of
+    them equally often.
+    """
+    rows = docs.select("doc_id", "source", "text", F.struct("*").alias("row"))  # one struct, so that no column can clash
+    copies = F.explode(F.sequence(F.lit(1), F.col("_copies")))
+    return with_copies(rows, mixing_plan(docs)).where("_copies > 0").select("row", copies).select("row.*")

@@ -18,8 +18,14 @@ def led_ranges(rows: DataFrame, order: list[str], lead: int, leading: Column | N
     back = Window.partitionBy("_range").orderBy(*(F.desc(c) for c in order))
     ends = ranged if leading is None else ranged.where(leading)
     ends = materialize(ends.withColumn("_back", F.row_number().over(back)).where(F.col("_back") <= lead), "ends")
-    places = sorted((-r, b) for r, b in ends.select("_range", "_back").collect())  # at most ``lead`` per range
-    sent = [(-r, b, to) for to in range(n) for r, b in [p for p in places if -p[0] < to][:lead]]
+    places = ends.select("_range", "_back").orderBy(F.desc("_range"), "_back").collect()  # at most ``lead`` per range
+    sent, last = [], []
+    for to in range(n):
+        sent += [(r, b, to) for r, b in last]
+        own = []
+        while places and places[-1]["_range"] == to:
+            own.append(tuple(places.pop()))
+        last = [*own[::-1], *last][:lead]
     to = rows.sparkSession.createDataFrame(sent, "_range int, _back int, _to int")
     guests = ends.join(F.broadcast(to), ["_range", "_back"]).withColumn("_range", F.col("_to")).select(*ranged.columns)
     return ranged.withColumn("_guest", F.lit(False)).unionByName(guests.withColumn("_guest", F.lit(True)))

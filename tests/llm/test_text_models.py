@@ -6,7 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from salesmart.llm import language_id, mixing, passage_quality, toxicity, url_filter
+from salesmart.llm import byte_bpe, language_id, mixing, passage_quality, passages, ranges, toxicity, url_filter
 from tests.llm.rows import odd_documents, words
 
 
@@ -135,3 +135,34 @@ def test_without_labels_every_text_is_good(spark):
     odd = odd_documents(spark)
     model = passage_quality.fit_quality(odd, spark.createDataFrame([], "doc_id long, quality int"))
     assert {r[0] for r in odd.select(passage_quality.quality_score("text", model)).collect()} == {1.0}
+
+
+def test_every_language_is_learned_whatever_their_number(spark):
+    rnd = random.Random(3)
+    rows = [(i, " ".join(words(rnd, 3) * 5), f"lang{i:03}") for i in range(70)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language_id.fit_languages(docs, most_cells_log2=19)
+    assert model.log_likelihood.shape == (1 << 12, 70) and len(model.languages) == 70
+    got = docs.select("lang", language_id.predict_language("text", model).alias("p")).collect()
+    assert sum(r["lang"] == r["p"]["lang"] for r in got) >= 65
+
+
+def test_columns_with_names_that_operators_use_are_kept(spark):
+    rnd = random.Random(4)
+    texts = [" ".join(words(rnd, 70)) for _ in range(4)]
+    clashing = ["row", "runs", "doc", "cuts", "_cuts", "_mix", "_size", "_draw", "_copies", "tokens", "_tokens", "to_doc"]
+    docs = spark.createDataFrame([(i, t, "a") for i, t in enumerate(texts + texts[:2])], "doc_id long, text string, source string")
+    docs = docs.withColumns({c: F.concat(F.lit(c), F.col("doc_id")) for c in clashing})
+    for got in (mixing.mixed_documents(docs), passages.without_repeats(docs),
+                byte_bpe.tokenized(docs).drop("ids", "decoded")):
+        assert got.columns == docs.columns
+        rows = got.collect()
+        assert len(rows) >= 4 and all(r[c] == f"{c}{r['doc_id']}" for r in rows for c in clashing)
+
+
+def test_ranges_look_back_over_short_ones(spark):
+    rows = spark.range(40).withColumn("id", F.col("id") * 7)
+    got = ranges.led_ranges(rows, ["id"], 3).groupBy("_range").agg(
+        F.sort_array(F.collect_list(F.when(F.col("_guest"), F.col("id")))).alias("guests"), F.min(F.when(~F.col("_guest"), F.col("id"))).alias("first"))
+    for r in got.where("first IS NOT NULL").collect():
+        assert r["guests"] == [i for i in (r["first"] - 21, r["first"] - 14, r["first"] - 7) if i >= 0]
