@@ -135,8 +135,8 @@ def apply_run(store: SilverStore, data_dir: str, spec: TableSpec, run: dict,
     spark = store.spark
     run_id = run["run_id"]
     source, snap = run_source(spark, data_dir, spec, run_id, rows=rows)
-    # The run's distinct rows feed both the merge and the quarantine: compute them once.
-    snap.distinct_keyed.persist(StorageLevel.MEMORY_AND_DISK)
+    # The run's rows per key feed both the merge and the quarantine: compute them once.
+    snap.per_key.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         target = store.read_version(spec)
         merged = scd1_merge(target, source, spec.key, spec.compare, run["stamp_text"], store.null_safe)
@@ -150,7 +150,7 @@ def apply_run(store: SilverStore, data_dir: str, spec: TableSpec, run: dict,
         aside = Observation(f"aside-{attempt}")
         snap.set_aside().observe(aside, F.count(F.lit(1)).alias("n")).write.parquet(quarantine)
     finally:
-        snap.distinct_keyed.unpersist()
+        snap.per_key.unpersist()
     counts = changes.get
     entry = {"table_name": spec.landed, "run_id": int(run_id), "version": version,
              "rows": int(counts["rows"]), "set_aside": int(aside.get["n"]), "quarantine": quarantine,

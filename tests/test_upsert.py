@@ -55,6 +55,21 @@ def test_snapshot_sets_conflicting_keys_aside(spark):
     assert sorted(map(tuple, snap.set_aside().collect())) == [(2, "A", "a"), (2, "B", "a")]
 
 
+def test_a_null_beside_a_value_makes_a_key_conflict(spark):
+    # Made-up landed rows: columns that are NULL in some rows of a key only, or in all of them.
+    rows = spark.createDataFrame([(1, "A", None), (1, "A", "a"), (2, None, "a"), (2, None, "a"), (3, "A", None), (3, None, "a")], SCHEMA)
+    snap = keyed_snapshot(rows, "Id")
+    assert list(map(tuple, snap.rows.collect())) == [(2, None, "a")]
+    assert sorted(map(tuple, snap.set_aside().collect()), key=repr) == sorted(
+        [(1, "A", None), (1, "A", "a"), (3, "A", None), (3, None, "a")], key=repr)
+
+
+def test_landed_rows_are_shuffled_once(spark, tmp_path):
+    spark.createDataFrame([(1, "B", "a"), (None, "X", None)], SCHEMA).write.parquet(f"{tmp_path}/new")
+    plan = keyed_snapshot(spark.read.parquet(f"{tmp_path}/new"), "Id").rows._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(") == 2, plan  # rows with a key, and those without
+
+
 keys = st.integers(min_value=1, max_value=30)
 vals = st.one_of(st.none(), st.sampled_from(["x", "y", "z"]))
 
