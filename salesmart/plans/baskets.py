@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from salesmart.plans.analytics import basket_items
 from salesmart.plans.inputs import latest_copy
-from salesmart.session import materialize, spark_job
+from salesmart.session import landed_job, materialize
 
 
 def baskets(lines: DataFrame, orders: DataFrame) -> DataFrame:
@@ -33,7 +33,7 @@ def frequent_itemsets(basket_df: DataFrame, min_count: int, n: int) -> DataFrame
     return model.freqItemsets
 
 
-@spark_job
+@landed_job
 def frequent_product_sets(spark: SparkSession, data_dir: str, floor: int = 5, share: float = 0.0005) -> DataFrame:
     """Every set of two or more products in at least max(floor, ceil(share * N)) baskets."""
     c = latest_copy(spark, data_dir)
@@ -46,7 +46,7 @@ def frequent_product_sets(spark: SparkSession, data_dir: str, floor: int = 5, sh
                     F.col("freq").alias("orders")))
 
 
-@spark_job
+@landed_job
 def frequently_bought_together(spark: SparkSession, data_dir: str, min_orders: int = 5) -> DataFrame:
     """Product pairs in at least ``min_orders`` baskets, with support, confidence and lift.
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.plans.inputs import LatestCopy, latest_copy
-from salesmart.session import spark_job
+from salesmart.session import landed_job
 
 
 def revenue_effects(before: DataFrame, after: DataFrame, prices_before: DataFrame, prices_after: DataFrame) -> DataFrame:
@@ -47,7 +47,7 @@ def _without_clashes(copy: LatestCopy, other: LatestCopy, name: str, key: str) -
     return getattr(copy, name).join(other.clashing_keys(name), key, "left_anti")
 
 
-@spark_job
+@landed_job
 def revenue_change_bridge(spark: SparkSession, data_dir: str, first_run: int = 2, second_run: int = 4) -> DataFrame:
     """Revenue per product in two runs, split into lines added, lines removed, changed quantities and changed prices."""
     a, b = latest_copy(spark, data_dir, first_run), latest_copy(spark, data_dir, second_run)

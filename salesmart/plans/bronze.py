@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from salesmart.schemas import ALL_TABLES, CUSTOMERS, ORDERS, PRODUCTS, SALES, TableSpec
 from salesmart.operators.concurrent import run_concurrently
 from salesmart.plans.reports import publish_layer
-from salesmart.session import spark_job
+from salesmart.session import landed_job
 from salesmart.sources.landed import LANDING_LINES, table_path
 from salesmart.sources.landing_csv import bronze_scan, declare_bronze, declare_landing, malformed_records
 
@@ -17,31 +17,31 @@ def _bronze(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
     return spark.table(declare_bronze(spark, landing, spec))
 
 
-@spark_job
+@landed_job
 def bronze_customers_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed customer records typed under the declared customer schema."""
     return _bronze(spark, data_dir, CUSTOMERS)
 
 
-@spark_job
+@landed_job
 def bronze_products_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed product records typed under the declared product schema."""
     return _bronze(spark, data_dir, PRODUCTS)
 
 
-@spark_job
+@landed_job
 def bronze_orders_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed order records typed under the declared order schema; the date stays text."""
     return _bronze(spark, data_dir, ORDERS)
 
 
-@spark_job
+@landed_job
 def bronze_sales_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed sale-line records typed by position under the declared sale schema."""
     return _bronze(spark, data_dir, SALES)
 
 
-@spark_job
+@landed_job
 def landing_malformed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed records that break their folder's schema, one reason each.
 

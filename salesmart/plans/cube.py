@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.text import strip_lower
 from salesmart.plans.inputs import latest_copy
-from salesmart.session import spark_job
+from salesmart.session import landed_job
 
 
 def subtotals(facts: DataFrame, dimensions: Sequence[str], member: str, sums: Sequence[str], members: str) -> DataFrame:
@@ -28,7 +28,7 @@ def subtotals(facts: DataFrame, dimensions: Sequence[str], member: str, sums: Se
             .agg(F.count(F.lit(1)).alias(members), *(F.sum(c).alias(c) for c in sums)))
 
 
-@spark_job
+@landed_job
 def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers, lines and revenue by order year, customer country and product name, with all subtotals.
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from salesmart.plans.reports import publish_layer
 from salesmart.plans.silver import SilverStore, default_store, load_silver
 from salesmart.schemas import CUSTOMERS
-from salesmart.session import catalog_db, folder_exists, lake_for, materialize, spark_job
+from salesmart.session import catalog_db, folder_exists, lake_for, landed_job, materialize
 from salesmart.sources.landed import latest_succeeded_run, read_landed, read_load_runs
 from salesmart.sources.tables import new_version_path, stored_tables
 
@@ -89,7 +89,7 @@ class Eraser:
                 publish_layer(self.spark, self.data_dir, layer, name, without_personal_data(rows, self.ids, columns))
 
 
-@spark_job
+@landed_job
 def erase_deleted_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Erase deleted customers from every stored layer; returns the whole silver customer table afterwards.
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.dates import month_start
 from salesmart.plans.inputs import LatestCopy, latest_copy
-from salesmart.session import materialize, spark_job
+from salesmart.session import landed_job, materialize
 
 
 def monthly_name_revenue(c: LatestCopy) -> DataFrame:
@@ -75,7 +75,7 @@ def backtest(history: DataFrame, holdout: int = 3, window: int | None = None, me
                     F.abs(F.col("forecast_revenue") - F.col("revenue")).alias("abs_error")))
 
 
-@spark_job
+@landed_job
 def sales_forecast(spark: SparkSession, data_dir: str, horizon: int = 3, window: int | None = None) -> DataFrame:
     """Revenue forecast per product name for the ``horizon`` months after the last order month."""
     return fit_and_forecast(materialize(monthly_name_revenue(latest_copy(spark, data_dir)), "history"), horizon, window, "median")

@@ -10,7 +10,7 @@ from salesmart.operators.history import join_as_of, version_history
 from salesmart.plans.inputs import latest_copy
 from salesmart.plans.reports import publish_layer
 from salesmart.schemas import CUSTOMERS, PRODUCTS, TableSpec
-from salesmart.session import spark_job
+from salesmart.session import landed_job
 from salesmart.sources.landed import read_landed, read_load_runs
 
 
@@ -20,7 +20,7 @@ def table_history(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFr
     return version_history(read_landed(spark, data_dir, spec), runs, spec.key)
 
 
-@spark_job
+@landed_job
 def sales_as_of_order_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per sale line with the price and the customer's city, country and flag that held on its order date.
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from salesmart.functions.text import strip_lower_or_null
 from salesmart.operators.components import connected_components
 from salesmart.schemas import CUSTOMERS
-from salesmart.session import spark_job
+from salesmart.session import landed_job
 from salesmart.sources.landed import landed_run, latest_succeeded_run
 
 
@@ -24,7 +24,7 @@ def identity_links(customers: DataFrame) -> DataFrame:
     return by_email.unionByName(by_place).where(F.col("key").isNotNull())
 
 
-@spark_job
+@landed_job
 def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers linked through a shared email or a shared address and city, as clusters."""
     rid = latest_succeeded_run(spark, data_dir)

@@ -23,7 +23,7 @@ from salesmart.operators.concurrent import run_concurrently
 from salesmart.operators.snapshot import keyed_snapshot
 from salesmart.operators.upsert import CHANGE, scd1_merge
 from salesmart.schemas import ORDERS, SALES, TableSpec, silver_schema
-from salesmart.session import folder_exists, lake_for, materialize, spark_job
+from salesmart.session import folder_exists, lake_for, landed_job, materialize
 from salesmart.sources.landed import landed_run, run_log
 
 LOG = "run_id BIGINT, folder STRING, watermark DATE"
@@ -84,7 +84,7 @@ def apply_new_runs(store: IncrementalSales, data_dir: str) -> list[int]:
             and store.load(r["run_id"], r["stamp_text"], landed(ORDERS, r["run_id"]), landed(SALES, r["run_id"]))]
 
 
-@spark_job
+@landed_job
 def incremental_sales_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sale lines after loading orders and lines incrementally, each run from the watermark that the one before stored."""
     store = IncrementalSales(spark, f"{lake_for(spark, data_dir)}/incremental_sales")

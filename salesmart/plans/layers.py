@@ -16,7 +16,7 @@ from salesmart.operators.concurrent import run_concurrently
 from salesmart.plans.inputs import latest_copy
 from salesmart.plans.silver import SilverStore, default_store, load_silver
 from salesmart.schemas import ALL_TABLES, TableSpec, silver_schema
-from salesmart.session import catalog_db, spark_job
+from salesmart.session import catalog_db, landed_job
 from salesmart.sources.landed import LANDING_LINES, table_path
 from salesmart.sources.landing_csv import bronze_view_sql
 
@@ -56,7 +56,7 @@ def describe_table(spark: SparkSession, layer: str, name: str, catalog_name: str
                                 "rows", "distinct_keys", "null_keys")
 
 
-@spark_job
+@landed_job
 def published_layer_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the bronze and silver tables of a source, silver brought up to date first, and describe all eight."""
     store = default_store(spark, data_dir)
@@ -83,7 +83,7 @@ def differences(silver: DataFrame, source: DataFrame, clashes: DataFrame, spec:
                     F.when(F.col("state") == "stale", stale).alias("stale_columns")))
 
 
-@spark_job
+@landed_job
 def silver_source_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every key whose silver row does not match the latest source copy, and why.
 

@@ -17,7 +17,7 @@ from salesmart.operators.ordered import top_with_ties
 from salesmart.operators.snapshot import clean_copy
 from salesmart.schemas import ALL_TABLES, CUSTOMERS, ORDERS, PRODUCTS, SALES
 from salesmart.plans.reports import publish_layer
-from salesmart.session import spark_job
+from salesmart.session import landed_job
 from salesmart.sources.landed import (landed_run, latest_succeeded_run, read_landed, read_load_runs, run_log,
                                       succeeded_runs)
 
@@ -26,7 +26,7 @@ def _union_all(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-@spark_job
+@landed_job
 def load_run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, keys, NULL keys and repeated rows per run and table, checked against the run log."""
     per_table = []
@@ -50,7 +50,7 @@ def load_run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.coalesce(F.col("listed"), F.lit(False)).alias("listed")))
 
 
-@spark_job
+@landed_job
 def clean_orders(spark: SparkSession, data_dir: str, run_id: int | None = None) -> DataFrame:
     """Latest landed orders split into valid rows and rejected rows with one reason each.
 
@@ -84,7 +84,7 @@ def _latest(spark: SparkSession, data_dir: str):
     return {spec.landed: landed_run(spark, data_dir, spec, rid) for spec in ALL_TABLES}
 
 
-@spark_job
+@landed_job
 def orphan_sale_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest sale lines whose order or product the latest copy does not hold."""
     t = _latest(spark, data_dir)
@@ -100,7 +100,7 @@ def orphan_sale_lines(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.when(no_o & no_p, "both").when(no_o, "order").otherwise("product").alias("missing")))
 
 
-@spark_job
+@landed_job
 def orders_unknown_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per customer reference no customer row holds: latest orders and sale lines using it."""
     t = _latest(spark, data_dir)
@@ -116,7 +116,7 @@ def orders_unknown_customer(spark: SparkSession, data_dir: str) -> DataFrame:
             .select(orders["CustomerId"], "orders", F.coalesce("lines", F.lit(0)).alias("lines")))
 
 
-@spark_job
+@landed_job
 def order_date_formats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shapes of landed order-date text (digits as 9) and how many parse to a date."""
     rows = read_landed(spark, data_dir, ORDERS).select("OrderDate")
@@ -126,7 +126,7 @@ def order_date_formats(spark: SparkSession, data_dir: str) -> DataFrame:
                  F.countDistinct("OrderDate").alias("distinct_texts")))
 
 
-@spark_job
+@landed_job
 def source_deletions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys that earlier succeeded runs landed but the latest run no longer holds."""
     runs = succeeded_runs(spark, data_dir)
@@ -143,7 +143,7 @@ def source_deletions(spark: SparkSession, data_dir: str) -> DataFrame:
     return _union_all(out)
 
 
-@spark_job
+@landed_job
 def late_arriving_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders first landed by a run later than one that started after their order date."""
     log = [r for r in run_log(spark, data_dir) if r["status"] == "succeeded"]
@@ -168,7 +168,7 @@ def late_arriving_orders(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.datediff("_day", "OrderDate").cast("int").alias("days_late")))
 
 
-@spark_job
+@landed_job
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Non-NULL, NULL and distinct counts of every column of the latest landed copies."""
     t = _latest(spark, data_dir)
@@ -186,7 +186,7 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return _union_all(out)
 
 
-@spark_job
+@landed_job
 def referential_integrity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Matched, unmatched and NULL references for each foreign key of the latest copy."""
     t = {k: v.distinct() for k, v in _latest(spark, data_dir).items()}
@@ -205,7 +205,7 @@ def referential_integrity_summary(spark: SparkSession, data_dir: str) -> DataFra
     return _union_all(out)
 
 
-@spark_job
+@landed_job
 def customer_email_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Emails (ignoring case and surrounding spaces) used by two or more distinct customers."""
     t = _latest(spark, data_dir)
@@ -217,7 +217,7 @@ def customer_email_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
             .where(F.col("customers") >= 2))
 
 
-@spark_job
+@landed_job
 def customer_changes_between_runs(spark: SparkSession, data_dir: str, old_run: int = 2,
                                   new_run: int = 4) -> DataFrame:
     """Per customer in both runs, the columns whose values changed (NULL-aware, exact text)."""
@@ -232,7 +232,7 @@ def customer_changes_between_runs(spark: SparkSession, data_dir: str, old_run: i
             .where(F.size("changed_columns") > 0))
 
 
-@spark_job
+@landed_job
 def price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product price changes between consecutive succeeded load runs."""
     runs = succeeded_runs(spark, data_dir)
@@ -249,7 +249,7 @@ def price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return _union_all(frames)
 
 
-@spark_job
+@landed_job
 def reference_skew_profile(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The most frequent values of the main reference columns, with their share of rows."""
     t = _latest(spark, data_dir)
@@ -265,7 +265,7 @@ def reference_skew_profile(spark: SparkSession, data_dir: str, k: int = 10) -> D
     return _union_all(out)
 
 
-@spark_job
+@landed_job
 def late_line_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per succeeded run, sale lines first landed after their order had already landed.
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from salesmart.plans.inputs import latest_copy, left_join_on_key
 from salesmart.plans.reports import publish_layer
-from salesmart.session import spark_job
+from salesmart.session import landed_job
 
 MOST_TIMES_TYPICAL = 10
 
@@ -27,7 +27,7 @@ def typical_sizes(lines: DataFrame) -> DataFrame:
     return ranked.where(F.col("upto") * 2 >= F.col("all")).groupBy("ProductId").agg(F.min("size").alias("typical_size"))
 
 
-@spark_job
+@landed_job
 def implausible_quantities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest sale lines of more than ten times their product's typical size, returns included.
 

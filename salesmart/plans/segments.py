@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.plans.analytics import rfm_segments
-from salesmart.session import materialize, spark_job
+from salesmart.session import landed_job, materialize
 
 
 def rfm_features(rfm: DataFrame) -> DataFrame:
@@ -26,7 +26,7 @@ def rfm_features(rfm: DataFrame) -> DataFrame:
     return StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True).fit(vec).transform(vec)
 
 
-@spark_job
+@landed_job
 def customer_segments(spark: SparkSession, data_dir: str, k: int = 4, seed: int = 7) -> DataFrame:
     """One row per scored customer with its segment number and RFM values."""
     rfm = materialize(rfm_segments(spark, data_dir), "rfm")

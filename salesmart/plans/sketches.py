@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from salesmart.functions.dates import month_start
 from salesmart.plans.analytics import order_totals
 from salesmart.plans.inputs import known_customer_orders, latest_copy
-from salesmart.session import spark_job
+from salesmart.session import landed_job
 
 # HyperLogLog++ relative standard deviation: a 5% bound is five standard errors.
 DISTINCT_RSD = 0.01
@@ -23,7 +23,7 @@ QUANTILE_ACCURACY = 10000
 HEAVY_SKETCH_SIZE = 16384
 
 
-@spark_job
+@landed_job
 def approx_distinct_customers_per_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct known customers per product (HyperLogLog++ per product)."""
     c = latest_copy(spark, data_dir)
@@ -34,7 +34,7 @@ def approx_distinct_customers_per_product(spark: SparkSession, data_dir: str) ->
             .select("ProductId", "Name", F.col("_est").cast("double").alias("customers_estimate")))
 
 
-@spark_job
+@landed_job
 def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median, 90th and 99th percentile order value per order month (quantile sketch)."""
     totals = order_totals(spark, data_dir).where(F.col("order_value").isNotNull() & F.col("OrderDate").isNotNull())
@@ -45,7 +45,7 @@ def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFram
                     F.col("_q")[2].alias("p99")))
 
 
-@spark_job
+@landed_job
 def approx_heavy_products(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
     """Products holding at least ``share`` of all sale lines, with estimated line counts.
 

@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from salesmart.functions.dates import parse_order_date
 from salesmart.schemas import ORDERS
-from salesmart.session import folder_exists, lake_for, spark_job
+from salesmart.session import folder_exists, lake_for, landed_job
 from salesmart.streaming.runs import run_batches, run_to_end
 
 STATE_SCHEMA = T.StructType([
@@ -89,7 +89,7 @@ def stream_daily_orders(spark: SparkSession, data_dir: str, root: str, delay_day
     return state
 
 
-@spark_job
+@landed_job
 def streaming_daily_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """On-time newly landed orders per order day; late ones are kept aside with their run."""
     state = stream_daily_orders(spark, data_dir, f"{lake_for(spark, data_dir)}/streaming/daily_orders")

@@ -16,7 +16,7 @@ from salesmart.functions.dates import month_start
 from salesmart.plans.inputs import latest_copy
 from salesmart.sources.tables import publish, read_current
 from salesmart.schemas import SALES
-from salesmart.session import catalog_db, lake_for, spark_job
+from salesmart.session import catalog_db, lake_for, landed_job
 from salesmart.sources.landed import succeeded_runs
 from salesmart.streaming.runs import landed_stream
 
@@ -34,7 +34,7 @@ def monthly_line_counts_stream(spark: SparkSession, data_dir: str, orders: DataF
     return lines.join(months, "OrderId").groupBy("order_month").agg(F.count(F.lit(1)).alias("lines"))
 
 
-@spark_job
+@landed_job
 def streaming_monthly_line_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final running counts of distinct sale lines per order month."""
     if not spark.conf.get("spark.sql.streaming.stateStore.providerClass", None):

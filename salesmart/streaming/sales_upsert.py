@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.plans.silver import SilverStore, apply_run
 from salesmart.schemas import SALES
-from salesmart.session import lake_for, spark_job
+from salesmart.session import lake_for, landed_job
 from salesmart.streaming.runs import run_batches, run_to_end
 
 
@@ -29,7 +29,7 @@ def stream_sales_upsert(spark: SparkSession, data_dir: str, root: str) -> Silver
     return store
 
 
-@spark_job
+@landed_job
 def streaming_sales_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current sale-line table kept by the streaming upsert."""
     store = stream_sales_upsert(spark, data_dir, f"{lake_for(spark, data_dir)}/streaming/sales_upsert")

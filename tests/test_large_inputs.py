@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from salesmart import session
 from salesmart.operators.components import linked_components
 from salesmart.operators.ordered import running_total
 from salesmart.plans.forecast import fit_and_forecast
@@ -19,6 +20,15 @@ def test_a_long_chain_is_one_component(spark):
     assert len(got) == 120 and {r["component"] for r in got} == {1}
 
 
+def test_shuffles_get_more_partitions_as_the_landed_tables_grow(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(session, "LANDED_PER_PARTITION", 1000)
+    spark.range(100_000).write.parquet(f"{tmp_path}/order_lines.parquet")
+    session.landed_job(lambda spark, data_dir: None)(spark, str(tmp_path))
+    grown = int(spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum"))
+    session.landed_job(lambda spark, data_dir: None)(spark, f"{tmp_path}/none")
+    assert int(spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum")) == 8 < 100 < grown
+
+
 def test_running_total_is_exact_with_an_unused_column(spark):
     rows = spark.range(300_000).select("id", F.lit(1).alias("n"), F.repeat(F.lit("x"), (F.col("id") % 50).cast("int")).alias("text"))
     totals = running_total(rows.repartition(8), [F.col("id")], "n", "total", buckets=8)
