@@ -15,8 +15,8 @@ from salesmart.plans.analytics import order_totals
 from salesmart.plans.inputs import known_customer_orders, latest_copy
 from salesmart.session import landed_job
 
-# HyperLogLog++ relative standard deviation: a 5% bound is five standard errors.
-DISTINCT_RSD = 0.01
+# HyperLogLog sketches of 2 ** 14 buckets have a standard error of 0.8%: a 5% bound is six of them.
+DISTINCT_LG_BUCKETS = 14
 # Quantile sketch accuracy: rank error at most n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10000
 # Frequent-items sketch size; its count error is at most 3.5 N / size.
@@ -25,11 +25,15 @@ HEAVY_SKETCH_SIZE = 16384
 
 @landed_job
 def approx_distinct_customers_per_product(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct known customers per product (HyperLogLog++ per product)."""
+    """Estimated distinct known customers per product (a HyperLogLog sketch per product).
+
+    The sketch of a product with few customers is small, and tasks with very many products sort
+    them instead of holding every sketch at once.
+    """
     c = latest_copy(spark, data_dir)
     known = known_customer_orders(c.orders, c.customers).select("OrderId", "CustomerId")
     per = (c.lines.join(known, "OrderId")
-           .groupBy("ProductId").agg(F.approx_count_distinct("CustomerId", DISTINCT_RSD).alias("_est")))
+           .groupBy("ProductId").agg(F.hll_sketch_estimate(F.hll_sketch_agg("CustomerId", DISTINCT_LG_BUCKETS)).alias("_est")))
     return (per.join(c.products.select("ProductId", "Name"), "ProductId")
             .select("ProductId", "Name", F.col("_est").cast("double").alias("customers_estimate")))
 

@@ -50,6 +50,11 @@ def test_distinct_estimates_within_five_percent(spark, small):
     assert all(abs(est[p] - exact[p]) <= 0.05 * exact[p] for p in exact)
 
 
+def test_distinct_estimates_do_not_hold_a_full_sketch_per_product(spark, small):
+    plan = sketches.approx_distinct_customers_per_product(spark, small)._jdf.queryExecution().executedPlan().toString()
+    assert "ObjectHashAggregate" in plan  # sorts its rows beyond a few groups
+
+
 def test_quantiles_within_rank_error(spark, small):
     c = latest_copy(spark, small)
     values = {}
