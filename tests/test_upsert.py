@@ -55,6 +55,13 @@ def test_snapshot_sets_conflicting_keys_aside(spark):
     assert sorted(map(tuple, snap.set_aside().collect())) == [(2, "A", "a"), (2, "B", "a")]
 
 
+def test_rows_of_few_conflicting_keys_are_found_without_a_shuffle_of_all_rows(spark):
+    rows = spark.range(20_000).selectExpr("id % 19999 AS Id", "if(id = 0, 'A', 'B') AS City", "'a' AS Email").localCheckpoint()
+    aside = keyed_snapshot(rows, "Id").set_aside()
+    assert "BroadcastHashJoin" in aside._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, aside.collect())) == [(0, "A", "a"), (0, "B", "a")]
+
+
 def test_a_null_beside_a_value_makes_a_key_conflict(spark):
     # Made-up landed rows: columns that are NULL in some rows of a key only, or in all of them.
     rows = spark.createDataFrame([(1, "A", None), (1, "A", "a"), (2, None, "a"), (2, None, "a"), (3, "A", None), (3, None, "a")], SCHEMA)
