@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from salesmart.functions.dates import month_start
 from salesmart.plans.analytics import order_totals
 from salesmart.plans.inputs import known_customer_orders, latest_copy
+from salesmart.schemas import SALES
 from salesmart.session import landed_job
 
 # HyperLogLog sketches of 2 ** 14 buckets have a standard error of 0.8%: a 5% bound is six of them.
@@ -58,7 +59,7 @@ def approx_heavy_products(spark: SparkSession, data_dir: str, share: float = 0.0
     least (share - 0.0005) N keeps every product at or above ``share`` and
     none below 0.9 ``share``.
     """
-    c = latest_copy(spark, data_dir)
+    c = latest_copy(spark, data_dir, tables=[SALES])
     keep = max(1, int(2 / share))
     lines = c.lines.where(F.col("ProductId").isNotNull())
     summary = lines.agg(F.count(F.lit(1)).alias("n"),

@@ -55,6 +55,13 @@ def test_distinct_estimates_do_not_hold_a_full_sketch_per_product(spark, small):
     assert "ObjectHashAggregate" in plan  # sorts its rows beyond a few groups
 
 
+def test_heavy_products_clean_no_table_but_the_sale_lines(spark, small, tmp_path):
+    apart = spark.newSession()
+    apart.conf.set("salesmart.lake.dir", str(tmp_path))
+    assert sketches.approx_heavy_products(apart, small).count() > 0
+    assert {p.name for p in tmp_path.glob("*/clean/run=*/*/*")} == {"order_lines"}
+
+
 def test_quantiles_within_rank_error(spark, small):
     c = latest_copy(spark, small)
     values = {}
