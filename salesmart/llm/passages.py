@@ -12,16 +12,17 @@ long run has the least hash, so equal runs have equal anchors.
 Copies with small edits are found by paragraphs, which are sets of five-word
 shingles.  Each has two bands of one MinHash value, which two paragraphs of
 similarity 0.8 share in at least one band 96 times in 100; a passage of fifty words
-holds several paragraphs.  Paragraphs that collide in a band are joined to the first
-of them and to the one before them, checked by exact Jaccard similarity and extended
-word by word, across single changed words, as far as both agree.
+holds several paragraphs.  All paragraphs of a band value are compared, in blocks of
+bounded size, by exact Jaccard similarity, and those that are similar are extended
+word by word, across single changed words, as far as both places agree.  Only copies
+whose wide surroundings are equal too are compared once, as their first: what they
+share with it are exact runs.  The work grows with the square of the differing places
+of one band value.
 
 Every agreement is one with an earlier place, so the words that a repeat is measured
 by always stay somewhere.  Agreements unite only while they go on in the same document
-at the same distance, and those of at least ``least_words`` words are repeats.
-
-A band value that very many documents share is thinned where it arises: a task
-sends on one row per value and batch and links the others to it on the spot.
+at the same distance, and those of at least ``least_words`` words are repeats.  A short
+agreement is dropped where no paragraph nearby can carry it on.
 """
 
 from __future__ import annotations
@@ -31,14 +32,12 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
 from salesmart.llm.arrow_text import mix, utf8
 from salesmart.operators.components import linked_components
-from salesmart.session import materialize, spark_job
+from salesmart.session import discard, materialize, spark_job
 
 SHINGLE = 5
 BANDS = 2
@@ -46,7 +45,13 @@ REACH = 5
 CONTEXT = 24
 LEAST_WORDS = 50
 LEAST_SIMILARITY = 0.8
-LINK = "doc long, at int, to_doc long, to_at int"
+# Words on each side of a paragraph that make it a copy of another: enough for a whole repeat beside any difference.
+WIDE = 64
+# Most paragraphs in a block; those of one band value are compared block by block.
+BLOCK = 2048
+PAIRS = 1 << 16
+NEAR_BITS = 256
+ODD = 0x9E3779B97F4A7C15
 SPAN = "doc long, start int, stop int, to_doc long, shift int"
 
 
@@ -86,117 +91,172 @@ def band_keys(h: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return start, np.stack([np.minimum.reduceat(np.append(mix(shingles, 11 + b), top), spans)[::2] for b in range(BANDS)])
 
 
-def _paragraph_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def same_runs(h: np.ndarray, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
+    """Hash of each run of words from ``start`` to ``stop``, wherever it stands."""
+    powers, inverse = (np.multiply.accumulate(np.concatenate((np.ones(1, np.uint64), np.full(len(h), x, np.uint64)))) for x in (ODD, pow(ODD, -1, 2**64)))
+    total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(h, 13) * powers[:-1])))
+    return (total[stop] - total[start]) * inverse[start]
+
+
+def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Places of paragraphs by band value, whose last bit is the band; ``around`` tells wide surroundings apart."""
     for batch in batches:
-        docs, keys, ats = [], [], []
+        found = []
         for doc, text in zip(batch.column(0).to_pylist(), utf8(batch.column(1)), strict=True):
-            at, key = band_keys(word_hashes(text))
-            docs.append(np.full(key.size, doc))
-            keys.append(key.ravel())
-            ats.append(np.tile(at, BANDS))
-        if not docs:
-            continue
-        doc, key, at = np.concatenate(docs).astype(np.int64), np.concatenate(keys), np.concatenate(ats).astype(np.int32)
-        order = np.lexsort((at, doc, key))
-        doc, key, at = doc[order], key[order], at[order]
-        new = np.concatenate(([True], key[1:] != key[:-1]))[:len(key)]
-        first = np.maximum.accumulate(np.where(new, np.arange(len(key)), 0))
-        own = mix(mix(doc.view(np.uint64), 3), at.astype(np.uint64))  # spreads rows that already have their link
-        yield pa.RecordBatch.from_pydict({
-            "key": np.where(new, key, own).view(np.int64), "doc": doc, "at": at,
-            "to_doc": pa.array(doc[first], mask=new), "to_at": pa.array(at[first], mask=new)})
-
-
-def _collisions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links from sorted rows of equal key to the first of them and to the one before."""
-    first = before = None  # (key, doc, at) carried into the next batch
+            h = word_hashes(text)
+            at, keys = band_keys(h)
+            if len(at):
+                cuts = paragraph_cuts(h)
+                start, stop = np.maximum(at - WIDE, 0), np.minimum(cuts[np.searchsorted(cuts, at) + 1] + WIDE, len(h))
+                around = mix(mix(same_runs(h, start, stop), 3), ((at - start) << 32 | (stop - start)).astype(np.uint64))
+                keys = keys & ~np.uint64(1) | np.arange(BANDS, dtype=np.uint64)[:, None]
+                found.append((keys.ravel(), np.tile(around, BANDS), np.full(keys.size, doc), np.tile(at, BANDS)))
+        if found:
+            key, around, doc, at = (np.concatenate(x) for x in zip(*found, strict=True))
+            order = np.lexsort((at, doc, around, key))
+            yield _first_copies(key[order].view(np.int64), around[order].view(np.int64), doc[order].astype(np.int64), at[order].astype(np.int32))
+
+
+def _first_copies(key: np.ndarray, around: np.ndarray, doc: np.ndarray, at: np.ndarray) -> pa.RecordBatch:
+    new = np.append(True, (np.diff(key) != 0) | (np.diff(around) != 0))
+    return pa.RecordBatch.from_pydict({"key": key[new], "around": around[new], "doc": doc[new], "at": at[new]})
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch], *keys: str) -> Iterator[pa.RecordBatch]:
+    """The sorted rows again, in batches that end where a group of equal ``keys`` ends."""
+    held: list[pa.RecordBatch] = []
     for batch in batches:
-        linked = batch.filter(batch.column("to_doc").is_valid()).select(["doc", "at", "to_doc", "to_at"])
-        rows = batch.filter(batch.column("to_doc").is_null())
-        key, doc, at = (rows.column(c).to_numpy() for c in ("key", "doc", "at"))
-        yield linked
-        if not len(key):
+        if not batch.num_rows:
             continue
-        if before is not None:
-            key, doc, at = (np.concatenate((np.array([f, b], dtype=x.dtype), x)) for f, b, x in zip(first, before, (key, doc, at), strict=True))
-        new = np.concatenate(([True], key[1:] != key[:-1]))
-        head = np.maximum.accumulate(np.where(new, np.arange(len(key)), 0))
-        rest = np.flatnonzero(~new)
-        far = rest[head[rest] != rest - 1]
-        a, b = np.concatenate((rest, far)), np.concatenate((head[rest], far - 1))
-        apart = (doc[a] != doc[b]) | (at[a] != at[b])
-        a, b = a[apart], b[apart]
-        yield pa.RecordBatch.from_pydict({"doc": doc[a], "at": at[a], "to_doc": doc[b], "to_at": at[b]})
-        first, before = (tuple(x[i] for x in (key, doc, at)) for i in (head[-1], -1))
+        last = np.ones(batch.num_rows, dtype=bool)
+        for k in keys:
+            last &= batch.column(k).to_numpy() == batch.column(k)[-1].as_py()
+        cut = int(last.argmax())
+        if cut or (held and any(held[-1].column(k)[-1] != batch.column(k)[0] for k in keys)):
+            yield pa.Table.from_batches([*held, batch.slice(0, cut)]).combine_chunks().to_batches()[0]
+            held = []
+        held.append(batch.slice(cut))
+    if held:
+        yield pa.Table.from_batches(held).combine_chunks().to_batches()[0]
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Places that share their band value with other surroundings, dealt to blocks of at most ``BLOCK``."""
+    for batch in whole_groups(batches, "key"):
+        rows = _first_copies(*(batch.column(c).to_numpy() for c in ("key", "around", "doc", "at")))
+        _, first, group, size = np.unique(rows.column("key").to_numpy(), return_index=True, return_inverse=True, return_counts=True)
+        rows = rows.select(["key", "doc", "at"]).append_column("block", pa.array(((np.arange(len(group)) - first[group]) // BLOCK).astype(np.int32)))
+        yield rows.append_column("blocks", pa.array((-(-size // BLOCK))[group].astype(np.int32))).filter(pa.array(size[group] > 1))
 
 
 def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """16-bit word hashes of the wanted paragraphs and of the words around them."""
+    """16-bit word hashes of the wanted paragraphs and of the words around them, once for every pair of blocks to compare.
+
+    ``near`` has a bit for the band values of the paragraphs that an agreement could go on in.
+    """
     for batch in batches:
         out = []
         for doc, text, wanted in zip(batch.column(0).to_pylist(), utf8(batch.column(1)), batch.column(2).to_pylist(), strict=True):
             h = word_hashes(text)
             cuts = paragraph_cuts(h)
             short = mix(h, 5).astype(np.uint16)
-            for at, end in zip(wanted, cuts[np.searchsorted(cuts, wanted) + 1].tolist(), strict=True):
-                out.append((doc, at, end - at, short[max(0, at - CONTEXT):at].tobytes(), short[at:end].tobytes(), short[end:end + CONTEXT].tobytes()))
-        yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(
-            zip(*out) if out else [()] * 6, (pa.int64(), pa.int32(), pa.int32(), pa.binary(), pa.binary(), pa.binary()), strict=True)],
-            ["doc", "at", "n", "left", "body", "right"])
-
-
-def _jaccard(a: bytes, b: bytes) -> float:
-    if a == b:
-        return 1.0
+            starts = np.array([w["at"] for w in wanted])
+            ends = cuts[np.searchsorted(cuts, starts) + 1]
+            bits = [1 << (w["key"] >> 1) % NEAR_BITS for w in wanted]
+            left = np.searchsorted(ends, starts - 2 * CONTEXT - SHINGLE).tolist()
+            right = np.searchsorted(starts, ends + 2 * CONTEXT + SHINGLE, side="right").tolist()
+            for w, at, end, lo, hi in zip(wanted, starts.tolist(), ends.tolist(), left, right, strict=True):
+                near = 0
+                for i in range(lo, hi):
+                    if wanted[i]["at"] != at:
+                        near |= bits[i]
+                body = short[at:end]
+                row = (doc, at, end - at, near.to_bytes(NEAR_BITS // 8, "little"),
+                       short[max(0, at - CONTEXT):at].tobytes(), body.tobytes(), short[end:end + CONTEXT].tobytes())
+                for other in range(w["blocks"]):
+                    low, high = sorted((w["block"], other))
+                    out.append((w["key"], low << 32 | high, 0 if low == high else 1 + (w["block"] == high), *row))
+        yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*out) if out else [()] * 10, (
+            pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int32(), pa.int32(), pa.binary(), pa.binary(), pa.binary(), pa.binary()), strict=True)],
+            ["key", "blocks", "side", "doc", "at", "n", "near", "left", "body", "right"])
+
+
+def _shingles(body: bytes) -> set[bytes]:
     size = 2 * SHINGLE
-    a, b = ({x[i:i + size] for i in range(0, len(x) - size + 1, 2)} for x in (a, b))
-    return len(a & b) / len(a | b)
+    return {body[i:i + size] for i in range(0, len(body) - size + 1, 2)}
 
 
-def _word_rows(runs: pa.Array, from_end: bool) -> tuple[np.ndarray, np.ndarray]:
-    """Up to ``CONTEXT`` 16-bit word hashes of each run, the nearest to the paragraph first, and how many there are."""
+def _word_rows(runs: pa.Array, from_end: bool) -> np.ndarray:
+    """Up to ``CONTEXT`` 16-bit word hashes of each run, the nearest to the paragraph first, and -1 beyond them."""
     runs = runs.cast(pa.large_binary())
     _, ends, data = runs.buffers()
     ends = np.frombuffer(ends, np.int64)[runs.offset:runs.offset + len(runs) + 1] // 2
     data = np.frombuffer(data, np.uint16, ends[-1]) if data is not None and ends[-1] else np.zeros(1, np.uint16)
     step = np.arange(CONTEXT)
     at = ends[1:, None] - 1 - step if from_end else ends[:-1, None] + step
-    return data[np.clip(at, 0, len(data) - 1)], np.diff(ends)
+    return np.where(step < np.diff(ends)[:, None], data[np.clip(at, 0, len(data) - 1)].astype(np.int32), -1)
 
 
-def agreement(a: pa.Array, b: pa.Array, from_end: bool) -> np.ndarray:
+def agreement(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     """How many words beside two paragraphs still agree: at least ``LEAST_SIMILARITY`` of them, the last three without a change."""
-    if not len(a):
-        return np.empty(0, dtype=np.int32)
-    (x, nx), (y, ny) = _word_rows(a, from_end), _word_rows(b, from_end)
-    equal = (x == y) & (np.arange(CONTEXT) < np.minimum(nx, ny)[:, None])
+    equal = (x == y) & (x >= 0)
     last = np.pad(equal, ((0, 0), (2, 0)), constant_values=True)  # the paragraph's own words come before
-    good = equal & last[:, 1:-1] & last[:, :-2] & (equal.cumsum(axis=1) >= LEAST_SIMILARITY * np.arange(1, CONTEXT + 1))
+    good = equal & last[:, 1:-1] & last[:, :-2] & (equal.cumsum(axis=1, dtype=np.int8) >= np.ceil(LEAST_SIMILARITY * np.arange(1, CONTEXT + 1)).astype(np.int8))
     return np.where(good.any(axis=1), CONTEXT - good[:, ::-1].argmax(axis=1), 0).astype(np.int32)
 
 
-@F.arrow_udf(StructType([StructField("similarity", DoubleType()), StructField("before", IntegerType()), StructField("after", IntegerType())]))
-def _compare(left: pa.Array, body: pa.Array, right: pa.Array, to_left: pa.Array, to_body: pa.Array, to_right: pa.Array) -> pa.Array:
-    similarity = np.ones(len(body))
-    other = np.flatnonzero(~pc.equal(body, to_body).to_numpy(zero_copy_only=False))
-    similarity[other] = [_jaccard(a, b) for a, b in zip(body.take(other).to_pylist(), to_body.take(other).to_pylist(), strict=True)]
-    return pa.StructArray.from_arrays([pa.array(similarity), pa.array(agreement(left, to_left, True)), pa.array(agreement(right, to_right, False))],
-                                      ["similarity", "before", "after"])
-
-
-def paragraph_links(docs: DataFrame) -> DataFrame:
-    """Verified links between near-equal paragraphs of ``docs`` (doc, text): both ends, and the span around each that agrees."""
-    rows = docs.mapInArrow(_paragraph_rows, "key long, " + LINK)
-    links = rows.repartition("key").sortWithinPartitions("key", "doc", "at").mapInArrow(_collisions, LINK)
-    links = materialize(links.distinct(), "collisions")
-    ends = links.select("doc", "at").unionByName(links.select(F.col("to_doc").alias("doc"), F.col("to_at").alias("at")))
-    wanted = ends.groupBy("doc").agg(F.sort_array(F.collect_set("at")).alias("wanted"))
-    contexts = materialize(docs.join(wanted, "doc").select("doc", "text", "wanted")
-                           .mapInArrow(_contexts, "doc long, at int, n int, left binary, body binary, right binary"), "contexts")
-    to = contexts.select(*(F.col(c).alias(f"to_{c}") for c in contexts.columns))
-    both = links.join(contexts, ["doc", "at"]).join(to, ["to_doc", "to_at"])
-    return both.select("doc", "at", "n", "to_doc", "to_at", "to_n",
-                       _compare("left", "body", "right", "to_left", "to_body", "to_right").alias("c")).where(F.col("c.similarity") >= LEAST_SIMILARITY)
+def _pairs(key: np.ndarray, blocks: np.ndarray, side: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """All pairs of rows within each group, or between its two sides, some ``PAIRS`` at a time."""
+    row = np.arange(len(key))
+    start = np.maximum.accumulate(np.where(np.append(True, (np.diff(key) != 0) | (np.diff(blocks) != 0)), row, 0))
+    ones = np.append(0, np.cumsum(side == 1))
+    partners = np.select([side == 0, side == 2], [row - start, ones[row] - ones[start]], 0)
+    total = np.append(0, np.cumsum(partners))
+    cuts = np.unique(np.append(np.searchsorted(total, np.arange(0, total[-1], PAIRS)), len(key)))
+    for lo, hi in zip(cuts[:-1], cuts[1:], strict=True):
+        a = np.repeat(row[lo:hi], partners[lo:hi])
+        yield a, np.arange(total[lo], total[hi]) - total[a] + start[a]
+
+
+def _agreements(batches: Iterator[pa.RecordBatch], least_words: int) -> Iterator[pa.RecordBatch]:
+    """Spans around near-equal paragraphs that agree with an earlier place and are long enough, or may go on in another paragraph."""
+    for batch in whole_groups(batches, "key", "blocks"):
+        key, blocks, side, doc, at, n = (batch.column(c).to_numpy() for c in ("key", "blocks", "side", "doc", "at", "n"))
+        coded = batch.column("body").dictionary_encode()
+        body, shingles = coded.indices.to_numpy(), [_shingles(x) for x in coded.dictionary.to_pylist()]
+        marks = np.array([sum({1 << hash(x) % 64 for x in s}) for s in shingles], np.uint64)
+        sizes = np.array([len(s) for s in shingles])
+        near = np.frombuffer(b"".join(batch.column("near").to_pylist()), np.uint64).reshape(len(key), -1)
+        left, right = _word_rows(batch.column("left"), True), _word_rows(batch.column("right"), False)
+        for a, b in _pairs(key, blocks, side):
+            x, y = body[a], body[b]
+            # Each differing mark is a shingle that only one has, and similar paragraphs have few.  Equal ones meet in every band.
+            few = np.bitwise_count(marks[x] ^ marks[y]) <= (1 / LEAST_SIMILARITY - 1) * np.minimum(sizes[x], sizes[y]) + 1e-9
+            maybe = np.flatnonzero(few & ((x != y) | (key[a] & 1 == 0)) & ((doc[a] != doc[b]) | (at[a] != at[b])))
+            codes, which = np.unique(x[maybe].astype(np.int64) << 32 | y[maybe], return_inverse=True)
+            similar = np.array([len(shingles[c >> 32] & shingles[c & 0xFFFFFFFF]) >= LEAST_SIMILARITY * len(shingles[c >> 32] | shingles[c & 0xFFFFFFFF])
+                                for c in codes.tolist()], dtype=bool)
+            a, b = a[maybe][similar[which]], b[maybe][similar[which]]
+            later = (doc[a] > doc[b]) | ((doc[a] == doc[b]) & (at[a] > at[b]))
+            a, b = np.where(later, a, b), np.where(later, b, a)
+            start, stop = at[a] - agreement(left[a], left[b]), at[a] + n[a] + agreement(right[a], right[b])
+            useful = (stop - start >= least_words) | (near[a] & near[b]).any(axis=1)
+            yield pa.RecordBatch.from_pydict({"doc": doc[a][useful], "start": start[useful].astype(np.int32), "stop": stop[useful].astype(np.int32),
+                                              "to_doc": doc[b][useful], "shift": (at[b] - at[a])[useful].astype(np.int32)})
+
+
+def edited_spans(docs: DataFrame, least_words: int) -> DataFrame:
+    """Stretches of ``docs`` (doc, text) around paragraphs that are near-equal to an earlier one, as far as both places agree."""
+    places = (docs.mapInArrow(_places, "key long, around long, doc long, at int")
+              .repartition("key").sortWithinPartitions("key", "around", "doc", "at")
+              .mapInArrow(_blocks, "key long, doc long, at int, block int, blocks int"))
+    wanted = materialize(places.groupBy("doc").agg(F.sort_array(F.collect_list(F.struct("at", "key", "block", "blocks"))).alias("wanted")), "places")
+    contexts = docs.join(wanted, "doc").select("doc", "text", "wanted").mapInArrow(
+        _contexts, "key long, blocks long, side int, doc long, at int, n int, near binary, left binary, body binary, right binary")
+    spans = materialize(contexts.repartition("key", "blocks").sortWithinPartitions("key", "blocks", "side")
+                        .mapInArrow(lambda batches: _agreements(batches, least_words), SPAN), "edited")
+    discard(wanted)
+    return spans
 
 
 def run_hashes(h: np.ndarray, n: int) -> np.ndarray:
@@ -258,12 +318,15 @@ def exact_spans(docs: DataFrame, n: int) -> DataFrame:
     recurring = materialize(anchored.groupBy("hash").count().where("count > 1").select("hash"), "recurring")
     wanted = anchored.join(recurring, "hash").groupBy("doc").agg(F.collect_set("at").alias("wanted"))
     hashed = materialize(docs.join(wanted, "doc").select("doc", "text", "wanted").mapInArrow(runs, place), "runs")
+    discard(anchored, recurring)
     first = materialize(hashed.groupBy("hash").agg(F.min(F.struct("doc", "at")).alias("first"), F.count(F.lit(1)).alias("n"))
                         .where("n > 1").select("hash", F.col("first.doc").alias("to_doc"), F.col("first.at").alias("to_at")), "first")
     # A run that overlaps its own first occurrence does not repeat it.
     again = hashed.join(first, "hash").where((F.col("doc") != F.col("to_doc")) | (F.col("at") >= F.col("to_at") + n))
-    return (again.select("doc", "to_doc", (F.col("to_at") - F.col("at")).alias("shift"), "at")
-            .repartition("doc").sortWithinPartitions("doc", "to_doc", "shift", "at").mapInArrow(stretches, SPAN))
+    spans = materialize(again.select("doc", "to_doc", (F.col("to_at") - F.col("at")).alias("shift"), "at")
+                        .repartition("doc").sortWithinPartitions("doc", "to_doc", "shift", "at").mapInArrow(stretches, SPAN), "exact")
+    discard(hashed, first)
+    return spans
 
 
 def unite_spans(spans: list[dict], least_words: int) -> list[list[int]]:
@@ -305,11 +368,7 @@ def repeated_passages(docs: DataFrame, text: str = "text", key: str = "doc_id",
     have rows without a key.  Rows that repeat a key and text count as one document.
     """
     rows = docs.select(F.col(key).alias("doc"), F.col(text).alias("text")).where("doc IS NOT NULL AND text IS NOT NULL")
-    earlier = (F.col("to_doc") < F.col("doc")) | ((F.col("to_doc") == F.col("doc")) & (F.col("to_at") < F.col("at")))
-    edited = paragraph_links(rows).where(earlier).select(
-        "doc", (F.col("at") - F.col("c.before")).alias("start"), (F.col("at") + F.col("n") + F.col("c.after")).alias("stop"),
-        "to_doc", (F.col("to_at") - F.col("at")).alias("shift"))
-    spans = (exact_spans(rows, least_words).unionByName(edited)
+    spans = (exact_spans(rows, least_words).unionByName(edited_spans(rows, least_words))
              .groupBy("doc").agg(F.sort_array(F.collect_set(F.struct("start", "stop", "to_doc", "shift"))).alias("spans")))
 
     def unite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -153,6 +153,25 @@ def test_edited_copies_are_found(spark):
     assert sum(cluster.get(i) == 200 for i in range(600, 800)) >= 180
 
 
+def test_edited_copies_around_a_common_phrase_are_found(spark):
+    rnd = random.Random(12)
+    phrase = words(rnd, 30)  # stands in every document, so that it has many other neighbours
+    own = [(words(rnd, 24), words(rnd, 24)) for _ in range(60)]
+    changed_at = lambda side: [words(rnd, 1)[0] if i in (6, 13, 20) else w for i, w in enumerate(side)]
+    copies = [(changed_at(left[::-1])[::-1], changed_at(right)) for left, right in own]
+    texts = [" ".join(words(rnd, 40) + left + phrase + right + words(rnd, 40)) for left, right in own + copies]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3, "doc_id")
+    found = [(r["doc_id"], r["kept_in"]) for r in passages.repeated_passages(docs).collect()]
+    assert sorted(found) == [(60 + i, i) for i in range(60)]
+
+
+def test_blocks_are_compared_within_and_between():
+    # Two groups of one block each, and one that compares two blocks.
+    key, blocks, side = np.array([1] * 4 + [2] * 5 + [3]), np.array([0] * 4 + [1] * 5 + [0]), np.array([0] * 4 + [1, 1, 2, 2, 2] + [0])
+    got = [(int(x), int(y)) for a, b in passages._pairs(key, blocks, side) for x, y in zip(a, b, strict=True)]
+    assert sorted(got) == [(a, b) for a in range(4) for b in range(a)] + [(a, b) for a in (6, 7, 8) for b in (4, 5)]
+
+
 def test_embedding_groups_match_all_pairs(spark):
     rng = np.random.default_rng(3)
     base = rng.normal(size=(60, 16))
