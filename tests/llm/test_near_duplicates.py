@@ -153,18 +153,29 @@ def test_edited_copies_are_found(spark):
     assert sum(cluster.get(i) == 200 for i in range(600, 800)) >= 180
 
 
-def test_edited_copies_around_a_common_phrase_are_found(spark):
-    rnd = random.Random(12)
-    phrase = words(rnd, 30)  # stands in every document, so that it has many other neighbours
+def letters_and_edited_copies(rnd: random.Random) -> tuple[str, list[str]]:
+    """A phrase, and sixty texts around it, each again with every seventh word beside the phrase changed."""
+    phrase = words(rnd, 30)
     own = [(words(rnd, 24), words(rnd, 24)) for _ in range(60)]
     changed_at = lambda side: [words(rnd, 1)[0] if i in (6, 13, 20) else w for i, w in enumerate(side)]
     copies = [(changed_at(left[::-1])[::-1], changed_at(right)) for left, right in own]
-    texts = [" ".join(words(rnd, 40) + left + phrase + right + words(rnd, 40)) for left, right in own + copies]
+    return " ".join(phrase), [" ".join(words(rnd, 40) + left + phrase + right + words(rnd, 40)) for left, right in own + copies]
+
+
+def test_edited_copies_around_a_common_phrase_are_found(spark):
+    _, texts = letters_and_edited_copies(random.Random(12))
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3, "doc_id")
     found = [(r["doc_id"], r["kept_in"]) for r in passages.repeated_passages(docs).collect()]
     assert sorted(found) == [(60 + i, i) for i in range(60)]
 
 
+def test_edited_copies_read_in_one_batch_are_cut(spark):
+    phrase, texts = letters_and_edited_copies(random.Random(13))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    left = {r["doc_id"]: r["text"] for r in passages.without_repeats(docs).collect()}
+    assert {i for i, text in left.items() if phrase in text} == set(range(60))
+
+
 def test_blocks_are_compared_within_and_between():
     # Two groups of one block each, and one that compares two blocks.
     key, blocks, side = np.array([1] * 4 + [2] * 5 + [3]), np.array([0] * 4 + [1] * 5 + [0]), np.array([0] * 4 + [1, 1, 2, 2, 2] + [0])
