@@ -42,7 +42,10 @@ from salesmart.session import discard, materialize, spark_job
 SHINGLE = 5
 BANDS = 2
 REACH = 5
-CONTEXT = 24
+# Words beside a paragraph that are compared; with its own they are enough for a whole repeat.
+CONTEXT = 48
+# Most words that a copy may have more or less than its original between a paragraph and the words compared beside it.
+DRIFT = SHINGLE - 1
 LEAST_WORDS = 50
 LEAST_SIMILARITY = 0.8
 # Words on each side of a paragraph that make it a copy of another: enough for a whole repeat beside any difference.
@@ -50,7 +53,9 @@ WIDE = 64
 # Most paragraphs in a block; those of one band value are compared block by block.
 BLOCK = 2048
 PAIRS = 1 << 16
-NEAR_BITS = 256
+NO_WORD = 0xFFFF
+# A paragraph is compared with so many partners first, before it is known whether the others can add words.
+TURNS = (4, 32, 256)
 ODD = 0x9E3779B97F4A7C15
 SPAN = "doc long, start int, stop int, to_doc long, shift int"
 
@@ -141,44 +146,73 @@ def whole_groups(batches: Iterator[pa.RecordBatch], *keys: str) -> Iterator[pa.R
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Places that share their band value with other surroundings, dealt to blocks of at most ``BLOCK``."""
+    """Places that share their band value with other surroundings, dealt in order to blocks of at most ``BLOCK``."""
     for batch in whole_groups(batches, "key"):
-        rows = _first_copies(*(batch.column(c).to_numpy() for c in ("key", "around", "doc", "at")))
+        rows = _first_copies(*(batch.column(c).to_numpy() for c in ("key", "around", "doc", "at"))).sort_by([("key", "ascending"), ("doc", "ascending"), ("at", "ascending")])
         _, first, group, size = np.unique(rows.column("key").to_numpy(), return_index=True, return_inverse=True, return_counts=True)
         rows = rows.select(["key", "doc", "at"]).append_column("block", pa.array(((np.arange(len(group)) - first[group]) // BLOCK).astype(np.int32)))
         yield rows.append_column("blocks", pa.array((-(-size // BLOCK))[group].astype(np.int32))).filter(pa.array(size[group] > 1))
 
 
+def _binary(data: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """Binary values of the given numbers of bytes, which lie end to end in ``data``."""
+    ends = np.append(0, np.cumsum(lengths)).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(lengths), [None, pa.py_buffer(ends), pa.py_buffer(np.ascontiguousarray(data))])
+
+
 def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """16-bit word hashes of the wanted paragraphs and of the words around them, once for every pair of blocks to compare.
 
-    ``near`` has a bit for the band values of the paragraphs that an agreement could go on in.
+    The words around a paragraph start with the nearest; 0 stands for those beyond the text.
     """
     for batch in batches:
-        out = []
-        for doc, text, wanted in zip(batch.column(0).to_pylist(), utf8(batch.column(1)), batch.column(2).to_pylist(), strict=True):
+        ends = batch.column(2).offsets.to_numpy()
+        wanted = batch.column(2).values
+        all_at, all_key, all_block, all_blocks = (wanted.field(c).to_numpy() for c in ("at", "key", "block", "blocks"))
+        found = []
+        for i, (doc, text) in enumerate(zip(batch.column(0).to_pylist(), utf8(batch.column(1)), strict=True)):
             h = word_hashes(text)
             cuts = paragraph_cuts(h)
-            short = mix(h, 5).astype(np.uint16)
-            starts = np.array([w["at"] for w in wanted])
-            ends = cuts[np.searchsorted(cuts, starts) + 1]
-            bits = [1 << (w["key"] >> 1) % NEAR_BITS for w in wanted]
-            left = np.searchsorted(ends, starts - 2 * CONTEXT - SHINGLE).tolist()
-            right = np.searchsorted(starts, ends + 2 * CONTEXT + SHINGLE, side="right").tolist()
-            for w, at, end, lo, hi in zip(wanted, starts.tolist(), ends.tolist(), left, right, strict=True):
-                near = 0
-                for i in range(lo, hi):
-                    if wanted[i]["at"] != at:
-                        near |= bits[i]
-                body = short[at:end]
-                row = (doc, at, end - at, near.to_bytes(NEAR_BITS // 8, "little"),
-                       short[max(0, at - CONTEXT):at].tobytes(), body.tobytes(), short[end:end + CONTEXT].tobytes())
-                for other in range(w["blocks"]):
-                    low, high = sorted((w["block"], other))
-                    out.append((w["key"], low << 32 | high, 0 if low == high else 1 + (w["block"] == high), *row))
-        yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*out) if out else [()] * 10, (
-            pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int32(), pa.int32(), pa.binary(), pa.binary(), pa.binary(), pa.binary()), strict=True)],
-            ["key", "blocks", "side", "doc", "at", "n", "near", "left", "body", "right"])
+            rows = np.arange(ends[i], ends[i + 1])
+            rows = rows[np.isin(all_at[rows], cuts[:-1])]
+            blocks = all_blocks[rows]
+            other = np.arange(blocks.sum()) - np.repeat(np.cumsum(blocks) - blocks, blocks)
+            rows = np.repeat(rows, blocks)
+            if not len(rows):
+                continue
+            at, block = all_at[rows], all_block[rows]
+            end = cuts[np.searchsorted(cuts, at) + 1]
+            n = end - at
+            short = np.pad(np.clip(mix(h, 5).astype(np.uint16), 1, NO_WORD - 1), CONTEXT)
+            beside = np.lib.stride_tricks.sliding_window_view(short, CONTEXT)
+            body = short[np.arange(n.sum()) + np.repeat(at + CONTEXT - np.cumsum(n) + n, n)]
+            low, high = np.minimum(block, other), np.maximum(block, other)
+            found.append((all_key[rows], low << 32 | high, np.where(low == high, 0, 1 + (block == high)), np.full(len(rows), doc), at,
+                          n, beside[at][:, ::-1], body, beside[end + CONTEXT]))
+        if found:
+            key, blocks, side, doc, at, n, left, body, right = (np.concatenate(x) for x in zip(*found, strict=True))
+            wide = np.full(len(key), 2 * CONTEXT)
+            yield pa.RecordBatch.from_pydict({
+                "key": key, "blocks": blocks.astype(np.int64), "side": side.astype(np.int32), "doc": doc.astype(np.int64), "at": at.astype(np.int32),
+                "left": _binary(left, wide), "body": _binary(body, 2 * n), "right": _binary(right, wide)})
+
+
+def _word_rows(runs: pa.Array) -> np.ndarray:
+    """The words beside each paragraph, one row each."""
+    start = np.frombuffer(runs.buffers()[1], np.int32)[runs.offset]
+    return np.frombuffer(runs.buffers()[2], np.uint16, len(runs) * CONTEXT, start).reshape(-1, CONTEXT)
+
+
+def _shingle_marks(bodies: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """For each paragraph a bit for every shingle, of 64 that they share, and the number of its shingles."""
+    ends = np.frombuffer(bodies.buffers()[1], np.int32)[bodies.offset:bodies.offset + len(bodies) + 1] // 2
+    h = np.frombuffer(bodies.buffers()[2], np.uint16, ends[-1]).astype(np.uint64)
+    shingles = h[:len(h) - SHINGLE + 1]
+    for i in range(1, SHINGLE):
+        shingles = mix(shingles, h[i:len(h) - SHINGLE + 1 + i])
+    bits = np.append(np.uint64(1) << (mix(shingles, 17) >> np.uint64(58)), np.uint64(0))
+    spans = np.stack((ends[:-1], ends[1:] - SHINGLE + 1), axis=1).ravel()
+    return np.bitwise_or.reduceat(bits, spans)[::2], np.diff(ends) - SHINGLE + 1
 
 
 def _shingles(body: bytes) -> set[bytes]:
@@ -186,27 +220,45 @@ def _shingles(body: bytes) -> set[bytes]:
     return {body[i:i + size] for i in range(0, len(body) - size + 1, 2)}
 
 
-def _word_rows(runs: pa.Array, from_end: bool) -> np.ndarray:
-    """Up to ``CONTEXT`` 16-bit word hashes of each run, the nearest to the paragraph first, and -1 beyond them."""
-    runs = runs.cast(pa.large_binary())
-    _, ends, data = runs.buffers()
-    ends = np.frombuffer(ends, np.int64)[runs.offset:runs.offset + len(runs) + 1] // 2
-    data = np.frombuffer(data, np.uint16, ends[-1]) if data is not None and ends[-1] else np.zeros(1, np.uint16)
-    step = np.arange(CONTEXT)
-    at = ends[1:, None] - 1 - step if from_end else ends[:-1, None] + step
-    return np.where(step < np.diff(ends)[:, None], data[np.clip(at, 0, len(data) - 1)].astype(np.int32), -1)
+def _equal(x: np.ndarray, y: np.ndarray, shift: int = 0) -> np.ndarray:
+    """Which words of ``x`` equal the word of ``y`` that stands ``shift`` words further from the paragraph."""
+    equal = np.zeros(x.shape, dtype=bool)
+    lo, hi = max(0, -shift), CONTEXT - max(0, shift)
+    np.equal(x[:, lo:hi], y[:, lo + shift:hi + shift], out=equal[:, lo:hi])
+    return equal
 
 
-def agreement(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+def _count(equal: np.ndarray) -> np.ndarray:
+    """Number of true values in each row, eight at a time."""
+    eights = equal.view(np.uint64)
+    total = eights[:, 0].copy()
+    for i in range(1, eights.shape[1]):
+        total += eights[:, i]
+    return ((total * np.uint64(0x0101010101010101)) >> np.uint64(56)).astype(np.int32)
+
+
+def _agreed(equal: np.ndarray) -> np.ndarray:
     """How many words beside two paragraphs still agree: at least ``LEAST_SIMILARITY`` of them, the last three without a change."""
-    equal = (x == y) & (x >= 0)
     last = np.pad(equal, ((0, 0), (2, 0)), constant_values=True)  # the paragraph's own words come before
     good = equal & last[:, 1:-1] & last[:, :-2] & (equal.cumsum(axis=1, dtype=np.int8) >= np.ceil(LEAST_SIMILARITY * np.arange(1, CONTEXT + 1)).astype(np.int8))
     return np.where(good.any(axis=1), CONTEXT - good[:, ::-1].argmax(axis=1), 0).astype(np.int32)
 
 
+def agreement(x: np.ndarray, y: np.ndarray, agreed: np.ndarray) -> np.ndarray:
+    """How many words of ``x`` beside a paragraph agree with those of ``y`` if up to ``DRIFT`` may be added or dropped after the ``agreed`` ones."""
+    agreed = agreed.copy()
+    going = np.flatnonzero(agreed < CONTEXT)
+    while len(going):
+        before = agreed[going]
+        behind = np.arange(CONTEXT) < before[:, None]
+        for shift in range(-DRIFT, DRIFT + 1):
+            agreed[going] = np.maximum(agreed[going], _agreed(_equal(x[going], y[going], shift) | behind))
+        going = going[(agreed[going] > before) & (agreed[going] < CONTEXT)]
+    return agreed
+
+
 def _pairs(key: np.ndarray, blocks: np.ndarray, side: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """All pairs of rows within each group, or between its two sides, some ``PAIRS`` at a time."""
+    """All pairs of rows within each group, or between its two sides, some ``PAIRS`` at a time; those of one first row come together."""
     row = np.arange(len(key))
     start = np.maximum.accumulate(np.where(np.append(True, (np.diff(key) != 0) | (np.diff(blocks) != 0)), row, 0))
     ones = np.append(0, np.cumsum(side == 1))
@@ -214,46 +266,119 @@ def _pairs(key: np.ndarray, blocks: np.ndarray, side: np.ndarray) -> Iterator[tu
     total = np.append(0, np.cumsum(partners))
     cuts = np.unique(np.append(np.searchsorted(total, np.arange(0, total[-1], PAIRS)), len(key)))
     for lo, hi in zip(cuts[:-1], cuts[1:], strict=True):
-        a = np.repeat(row[lo:hi], partners[lo:hi])
-        yield a, np.arange(total[lo], total[hi]) - total[a] + start[a]
+        yield np.repeat(row[lo:hi], partners[lo:hi]), np.arange(total[lo], total[hi]) - np.repeat((total[:-1] - start)[lo:hi], partners[lo:hi])
+
+
+def _may_agree(n: np.ndarray, sides: list[tuple[np.ndarray, np.ndarray]], least_words: int) -> np.ndarray:
+    """Which pairs have enough equal words around their paragraphs, at any shift, for an agreement of ``least_words``.
+
+    The rows of all pairs are compared as one run: the last words of a row may count through those of the next, which
+    lets a few pairs too many through and never one too few.
+    """
+    equal = n.copy()
+    for x, y in sides:
+        x, y = x.ravel(), y.ravel()
+        found = x == y
+        for shift in range(1, DRIFT + 1):
+            found[:-shift] |= x[:-shift] == y[shift:]
+            found[shift:] |= x[shift:] == y[:-shift]
+        equal += _count(found.reshape(-1, CONTEXT))
+    return equal >= LEAST_SIMILARITY * least_words
+
+
+class _Places:
+    """Paragraphs of one batch with the words beside them, and how far each agrees with earlier ones."""
+
+    def __init__(self, batch: pa.RecordBatch, least_words: int):
+        self.least_words = least_words
+        self.key, self.blocks, self.side, self.doc, self.at = (batch.column(c).to_numpy() for c in ("key", "blocks", "side", "doc", "at"))
+        coded = batch.column("body").dictionary_encode()
+        self.body, self.bodies = coded.indices.to_numpy(), coded.dictionary
+        self.marks, sizes = (x[self.body] for x in _shingle_marks(self.bodies))
+        self.n = sizes + SHINGLE - 1
+        self.may_differ = np.minimum((1 / LEAST_SIMILARITY - 1) * sizes + 1e-9, 64).astype(np.uint8)
+        self.sides = [_word_rows(batch.column(c)) for c in ("left", "right")]
+        # Words beyond the texts are equal to none.
+        self.partners = [np.where(x == 0, np.uint16(NO_WORD), x) for x in self.sides]
+        self.low_bytes = [(x.astype(np.uint8), y.astype(np.uint8)) for x, y in zip(self.sides, self.partners, strict=True)]
+        self.most = [np.count_nonzero(x, axis=1) for x in self.sides]
+        self.reach = [np.zeros(len(self.key), np.int32) for _ in self.sides]
+        self.first = np.full(len(self.key), -1)
+
+    def near_pairs(self, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs whose paragraphs may be similar."""
+        # Each differing mark is a shingle that only one has, and similar paragraphs have few.
+        few = np.flatnonzero(np.bitwise_count(self.marks[a] ^ self.marks[b]) <= np.minimum(self.may_differ[a], self.may_differ[b]))
+        a, b = a[few], b[few]
+        # Equal ones meet in every band.
+        other = ((self.body[a] != self.body[b]) | (self.key[a] & 1 == 0)) & ((self.doc[a] != self.doc[b]) | (self.at[a] != self.at[b]))
+        return a[other], b[other]
+
+    def compare(self, a: np.ndarray, b: np.ndarray) -> None:
+        """Note how far the places ``a``, in ascending order, agree with earlier places ``b``."""
+        kept = np.flatnonzero(_may_agree(self.n[a], [(x[a], y[b]) for x, y in self.low_bytes], self.least_words))
+        codes, which = np.unique(self.body[a[kept]].astype(np.int64) << 32 | self.body[b[kept]], return_inverse=True)
+        kept = kept[np.array([_similar(self.bodies[c >> 32].as_py(), self.bodies[c & 0xFFFFFFFF].as_py()) for c in codes.tolist()], dtype=bool)[which]]
+        a, b = a[kept], b[kept]
+        xs, ys = [x[a] for x in self.sides], [y[b] for y in self.partners]
+        agreed = [_agreed(_equal(x, y)) for x, y in zip(xs, ys, strict=True)]
+        short = np.flatnonzero(sum(agreed) + self.n[a] < self.least_words)
+        for x, y, k in zip(xs, ys, agreed, strict=True):
+            k[short] = agreement(x[short], y[short], k[short])
+        long = np.flatnonzero(sum(agreed) + self.n[a] >= self.least_words)
+        if len(long):
+            a, b = a[long], b[long]
+            start = np.flatnonzero(np.append(True, np.diff(a) != 0))
+            place = a[start]
+            self.first[place] = np.where(self.first[place] < 0, b[start], self.first[place])
+            for reach, k in zip(self.reach, agreed, strict=True):
+                reach[place] = np.maximum(reach[place], np.maximum.reduceat(k[long], start))
+
+    def open(self, a: np.ndarray) -> np.ndarray:
+        """Which places do not yet agree with earlier ones as far as they are compared."""
+        return (self.first[a] < 0) | (self.reach[0][a] < self.most[0][a]) | (self.reach[1][a] < self.most[1][a])
+
+    def spans(self) -> pa.RecordBatch:
+        place = np.flatnonzero(self.first >= 0)
+        to, at, doc = self.first[place], self.at, self.doc
+        return pa.RecordBatch.from_pydict({
+            "doc": doc[place], "start": (at[place] - self.reach[0][place]).astype(np.int32),
+            "stop": (at[place] + self.n[place] + self.reach[1][place]).astype(np.int32), "to_doc": doc[to], "shift": at[to] - at[place]})
 
 
 def _agreements(batches: Iterator[pa.RecordBatch], least_words: int) -> Iterator[pa.RecordBatch]:
-    """Spans around near-equal paragraphs that agree with an earlier place and are long enough, or may go on in another paragraph."""
+    """For every paragraph the words around it that agree with earlier places, at least ``least_words`` with each, and the first such document."""
     for batch in whole_groups(batches, "key", "blocks"):
-        key, blocks, side, doc, at, n = (batch.column(c).to_numpy() for c in ("key", "blocks", "side", "doc", "at", "n"))
-        coded = batch.column("body").dictionary_encode()
-        body, shingles = coded.indices.to_numpy(), [_shingles(x) for x in coded.dictionary.to_pylist()]
-        marks = np.array([sum({1 << hash(x) % 64 for x in s}) for s in shingles], np.uint64)
-        sizes = np.array([len(s) for s in shingles])
-        near = np.frombuffer(b"".join(batch.column("near").to_pylist()), np.uint64).reshape(len(key), -1)
-        left, right = _word_rows(batch.column("left"), True), _word_rows(batch.column("right"), False)
-        for a, b in _pairs(key, blocks, side):
-            x, y = body[a], body[b]
-            # Each differing mark is a shingle that only one has, and similar paragraphs have few.  Equal ones meet in every band.
-            few = np.bitwise_count(marks[x] ^ marks[y]) <= (1 / LEAST_SIMILARITY - 1) * np.minimum(sizes[x], sizes[y]) + 1e-9
-            maybe = np.flatnonzero(few & ((x != y) | (key[a] & 1 == 0)) & ((doc[a] != doc[b]) | (at[a] != at[b])))
-            codes, which = np.unique(x[maybe].astype(np.int64) << 32 | y[maybe], return_inverse=True)
-            similar = np.array([len(shingles[c >> 32] & shingles[c & 0xFFFFFFFF]) >= LEAST_SIMILARITY * len(shingles[c >> 32] | shingles[c & 0xFFFFFFFF])
-                                for c in codes.tolist()], dtype=bool)
-            a, b = a[maybe][similar[which]], b[maybe][similar[which]]
-            later = (doc[a] > doc[b]) | ((doc[a] == doc[b]) & (at[a] > at[b]))
-            a, b = np.where(later, a, b), np.where(later, b, a)
-            start, stop = at[a] - agreement(left[a], left[b]), at[a] + n[a] + agreement(right[a], right[b])
-            useful = (stop - start >= least_words) | (near[a] & near[b]).any(axis=1)
-            yield pa.RecordBatch.from_pydict({"doc": doc[a][useful], "start": start[useful].astype(np.int32), "stop": stop[useful].astype(np.int32),
-                                              "to_doc": doc[b][useful], "shift": (at[b] - at[a])[useful].astype(np.int32)})
+        places = _Places(batch, least_words)
+        for a, b in _pairs(places.key, places.blocks, places.side):
+            a, b = places.near_pairs(a, b)
+            # Rows are in order, so the first partners are in the first documents; later ones count only where those leave words open.
+            turn = np.arange(len(a)) - np.searchsorted(a, a)
+            done = 0
+            for upto in (*TURNS, len(a)):
+                now = np.flatnonzero((turn >= done) & (turn < upto) & places.open(a))
+                if len(now):
+                    places.compare(a[now], b[now])
+                done = upto
+        yield places.spans()
+
+
+def _similar(x: bytes, y: bytes) -> bool:
+    if x == y:
+        return True
+    a, b = _shingles(x), _shingles(y)
+    return len(a & b) >= LEAST_SIMILARITY * len(a | b)
 
 
 def edited_spans(docs: DataFrame, least_words: int) -> DataFrame:
-    """Stretches of ``docs`` (doc, text) around paragraphs that are near-equal to an earlier one, as far as both places agree."""
+    """Stretches of ``docs`` (doc, text) around paragraphs that agree with earlier places around near-equal ones."""
     places = (docs.mapInArrow(_places, "key long, around long, doc long, at int")
               .repartition("key").sortWithinPartitions("key", "around", "doc", "at")
               .mapInArrow(_blocks, "key long, doc long, at int, block int, blocks int"))
     wanted = materialize(places.groupBy("doc").agg(F.sort_array(F.collect_list(F.struct("at", "key", "block", "blocks"))).alias("wanted")), "places")
     contexts = docs.join(wanted, "doc").select("doc", "text", "wanted").mapInArrow(
-        _contexts, "key long, blocks long, side int, doc long, at int, n int, near binary, left binary, body binary, right binary")
-    spans = materialize(contexts.repartition("key", "blocks").sortWithinPartitions("key", "blocks", "side")
+        _contexts, "key long, blocks long, side int, doc long, at int, left binary, body binary, right binary")
+    spans = materialize(contexts.repartition("key", "blocks").sortWithinPartitions("key", "blocks", "side", "doc", "at")
                         .mapInArrow(lambda batches: _agreements(batches, least_words), SPAN), "edited")
     discard(wanted)
     return spans

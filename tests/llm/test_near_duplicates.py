@@ -176,6 +176,20 @@ def test_edited_copies_read_in_one_batch_are_cut(spark):
     assert {i for i, text in left.items() if phrase in text} == set(range(60))
 
 
+def test_many_near_copies_yield_one_span_per_paragraph(spark):
+    rnd = random.Random(14)
+    letter, line = words(rnd, 80), words(rnd, 30)
+    # Near copies of one letter, every second with a word added or dropped, and texts that share nothing but a line.
+    edited = [changed(rnd, letter, 2) for _ in range(150)]
+    edited = [p[:40] + words(rnd, 1) * (i % 4 // 2) + p[40 + i % 2:] for i, p in enumerate(edited)]
+    texts = [" ".join(words(rnd, 60) + p + words(rnd, 60)) for p in edited + [line] * 150]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc long, text string")
+    spans = passages.edited_spans(docs, 50).collect()
+    assert len(spans) <= sum(passages.band_keys(passages.word_hashes(t.encode()))[1].size for t in texts)
+    assert {s["doc"] for s in spans} >= set(range(5, 150)) and max(s["doc"] for s in spans) < 150
+    assert all(60 - 4 <= s["start"] < s["stop"] <= 60 + 81 + 4 and s["stop"] - s["start"] >= 50 for s in spans)
+
+
 def test_blocks_are_compared_within_and_between():
     # Two groups of one block each, and one that compares two blocks.
     key, blocks, side = np.array([1] * 4 + [2] * 5 + [3]), np.array([0] * 4 + [1] * 5 + [0]), np.array([0] * 4 + [1, 1, 2, 2, 2] + [0])
