@@ -14,20 +14,22 @@ shingles.  Each has two bands of one MinHash value, which two paragraphs of
 similarity 0.8 share in at least one band 96 times in 100; a passage of fifty words
 holds several paragraphs.  All paragraphs of a band value are compared, in blocks of
 bounded size, by exact Jaccard similarity, and those that are similar are extended
-word by word, across single changed words, as far as both places agree.  Only copies
-whose wide surroundings are equal too are compared once, as their first: what they
-share with it are exact runs.  The work grows with the square of the differing places
-of one band value.
+word by word, across changed, added and dropped words, as far as both places agree.
+The words compared beside a paragraph suffice for a whole repeat, so shorter agreements
+are dropped at once, and a paragraph yields one stretch however many copies it has.
+Only copies whose wide surroundings are equal too are compared once, as their first:
+what they share with it are exact runs.  The comparisons grow with the square of the
+differing places of one band value, the rows they yield with the number of places.
 
 Every agreement is one with an earlier place, so the words that a repeat is measured
 by always stay somewhere.  Agreements unite only while they go on in the same document
-at the same distance, and those of at least ``least_words`` words are repeats.  A short
-agreement is dropped where no paragraph nearby can carry it on.
+at the same distance, and those of at least ``least_words`` words are repeats.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 from zlib import crc32
 
 import numpy as np
@@ -35,7 +37,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm.arrow_text import mix, utf8
+from salesmart.llm.arrow_text import mix, return_memory, utf8
 from salesmart.operators.components import linked_components
 from salesmart.session import discard, materialize, spark_job
 
@@ -81,9 +83,9 @@ def paragraph_cuts(h: np.ndarray) -> np.ndarray:
     return np.concatenate(([0], inner[inner > 0], [len(h)]))
 
 
-def band_keys(h: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Start of each paragraph that has a shingle, and its MinHash value per band."""
-    cuts = paragraph_cuts(h)
+def band_keys(h: np.ndarray, cuts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Start of each paragraph that has a shingle, and its MinHash value per band; ``cuts`` are those of ``h``, if known."""
+    cuts = paragraph_cuts(h) if cuts is None else cuts
     start, end = cuts[:-1], cuts[1:]
     start, end = start[end - start >= SHINGLE], end[end - start >= SHINGLE]
     if not len(start):
@@ -96,10 +98,16 @@ def band_keys(h: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return start, np.stack([np.minimum.reduceat(np.append(mix(shingles, 11 + b), top), spans)[::2] for b in range(BANDS)])
 
 
+@lru_cache(maxsize=12)
+def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first ``n`` powers of ``ODD`` and of its inverse."""
+    return tuple(np.multiply.accumulate(np.append(np.uint64(1), np.full(n - 1, x, np.uint64))) for x in (ODD, pow(ODD, -1, 2**64)))
+
+
 def same_runs(h: np.ndarray, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
     """Hash of each run of words from ``start`` to ``stop``, wherever it stands."""
-    powers, inverse = (np.multiply.accumulate(np.concatenate((np.ones(1, np.uint64), np.full(len(h), x, np.uint64)))) for x in (ODD, pow(ODD, -1, 2**64)))
-    total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(h, 13) * powers[:-1])))
+    powers, inverse = _powers(1 << len(h).bit_length())
+    total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(h, 13) * powers[:len(h)])))
     return (total[stop] - total[start]) * inverse[start]
 
 
@@ -109,9 +117,9 @@ def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = []
         for doc, text in zip(batch.column(0).to_pylist(), utf8(batch.column(1)), strict=True):
             h = word_hashes(text)
-            at, keys = band_keys(h)
+            cuts = paragraph_cuts(h)
+            at, keys = band_keys(h, cuts)
             if len(at):
-                cuts = paragraph_cuts(h)
                 start, stop = np.maximum(at - WIDE, 0), np.minimum(cuts[np.searchsorted(cuts, at) + 1] + WIDE, len(h))
                 around = mix(mix(same_runs(h, start, stop), 3), ((at - start) << 32 | (stop - start)).astype(np.uint64))
                 keys = keys & ~np.uint64(1) | np.arange(BANDS, dtype=np.uint64)[:, None]
@@ -239,7 +247,8 @@ def _count(equal: np.ndarray) -> np.ndarray:
 
 def _agreed(equal: np.ndarray) -> np.ndarray:
     """How many words beside two paragraphs still agree: at least ``LEAST_SIMILARITY`` of them, the last three without a change."""
-    last = np.pad(equal, ((0, 0), (2, 0)), constant_values=True)  # the paragraph's own words come before
+    last = np.ones((len(equal), CONTEXT + 2), dtype=bool)  # the paragraph's own words come before
+    last[:, 2:] = equal
     good = equal & last[:, 1:-1] & last[:, :-2] & (equal.cumsum(axis=1, dtype=np.int8) >= np.ceil(LEAST_SIMILARITY * np.arange(1, CONTEXT + 1)).astype(np.int8))
     return np.where(good.any(axis=1), CONTEXT - good[:, ::-1].argmax(axis=1), 0).astype(np.int32)
 
@@ -361,6 +370,8 @@ def _agreements(batches: Iterator[pa.RecordBatch], least_words: int) -> Iterator
                     places.compare(a[now], b[now])
                 done = upto
         yield places.spans()
+        del places
+        return_memory()
 
 
 def _similar(x: bytes, y: bytes) -> bool:
