@@ -53,6 +53,16 @@ def text_features(text: bytes | None) -> np.ndarray:
     return np.concatenate(parts).astype(np.uint32)
 
 
+def frequent_features(found: np.ndarray, least: int) -> np.ndarray:
+    """The distinct hashes that ``found`` holds ``least`` times or more, in order; sorted one range at a time to save memory."""
+    frequent = []
+    for part in range(16):
+        h = np.sort(np.concatenate([x[x >> 28 == part] for x in np.array_split(found, len(found) // (1 << 20) + 1)]))
+        last = max(0, len(h) - least + 1)
+        frequent.append(np.unique(h[:last][h[:last] == h[least - 1:]]))
+    return np.concatenate(frequent)
+
+
 def fit_ftrl(texts: Iterable[bytes | None], labels: Sequence[float], alpha: float = 0.3, beta: float = 1.0,
              l1: float = 2.0, l2: float = 1.0, epochs: int = 3, min_rows: int = 3) -> ToxicityModel:
     """FTRL-proximal over the rows in the given order; features of fewer than ``min_rows`` rows are left out."""
@@ -63,18 +73,16 @@ def fit_ftrl(texts: Iterable[bytes | None], labels: Sequence[float], alpha: floa
         ends.append(len(found))
     if len(ends) == 1:
         return ToxicityModel(np.empty(0, dtype=np.uint32), np.empty(0), 0.0)
-    names = np.sort(np.frombuffer(found, dtype=np.uint32))
-    last = max(0, len(names) - min_rows + 1)
-    names = np.unique(names[:last][names[:last] == names[min_rows - 1:]])
-    places, spans = array("i"), [0]
+    names = frequent_features(np.frombuffer(found, dtype=np.uint32), min_rows)
+    # The places of a row's features take the room of the features: there are never more of them.
+    rows, spans = np.frombuffer(found, dtype=np.int32), [0]
     for i, j in pairwise(ends):
         r = np.frombuffer(found[i:j], dtype=np.uint32)
         at = np.searchsorted(names, r)
         at[at == len(names)] = 0
-        places.frombytes((at[names[at] == r] if len(names) else at[:0]).astype(np.int32).tobytes())
-        spans.append(len(places))
-    del found
-    rows = np.frombuffer(places, dtype=np.int32)
+        at = at[names[at] == r] if len(names) else at[:0]
+        spans.append(spans[-1] + len(at))
+        rows[spans[-2]:spans[-1]] = at
     z, n = np.zeros(len(names) + 1), np.zeros(len(names) + 1)  # the last place is the intercept
 
     def weights(at: np.ndarray) -> np.ndarray:

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from salesmart.llm import byte_bpe, language_id, mixing, passage_quality, passages, ranges, toxicity, url_filter
@@ -166,3 +168,15 @@ def test_ranges_look_back_over_short_ones(spark):
         F.sort_array(F.collect_list(F.when(F.col("_guest"), F.col("id")))).alias("guests"), F.min(F.when(~F.col("_guest"), F.col("id"))).alias("first"))
     for r in got.where("first IS NOT NULL").collect():
         assert r["guests"] == [i for i in (r["first"] - 21, r["first"] - 14, r["first"] - 7) if i >= 0]
+
+
+def test_frequent_features_take_little_memory_beside_their_rows():
+    found = np.random.default_rng(2).integers(0, 1 << 32, 1 << 22, dtype=np.uint64).astype(np.uint32)
+    found[:3000] = np.repeat(found[:1000], 3)
+    tracemalloc.start()
+    got = toxicity.frequent_features(found, 3)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    hashes, counts = np.unique(found, return_counts=True)
+    assert got.tolist() == hashes[counts >= 3].tolist() and len(got) >= 1000
+    assert peak < found.nbytes / 2
